@@ -19,13 +19,8 @@ SELECT GAME_DATE_EST, GAME_ID, HOME_TEAM_ID, VISITOR_TEAM_ID, SEASON,
        HOME_TEAM_WINS,
        CASE WHEN GAME_ID >= 3000000000000000 THEN 1 ELSE 0 END AS PLAYOFF
 FROM (
-  SELECT *, row_number() OVER (
-    PARTITION BY GAME_ID
-    ORDER BY LOADED_AT, GAME_DATE_EST, GAME_STATUS_TEXT, HOME_TEAM_ID, VISITOR_TEAM_ID, SEASON,
-             TEAM_ID_home, PTS_home, FG_PCT_home, FT_PCT_home, FG3_PCT_home, AST_home, REB_home,
-             TEAM_ID_away, PTS_away, FG_PCT_away, FT_PCT_away, FG3_PCT_away, AST_away, REB_away,
-             HOME_TEAM_WINS) AS rn
-  FROM games
+  SELECT *, row_number() OVER (PARTITION BY GAME_ID ORDER BY LOADED_AT, file_row) AS rn
+  FROM (SELECT *, row_number() OVER () AS file_row FROM games)
   WHERE GAME_ID >= 2000000000000000
 ) WHERE rn = 1
 """
