@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tipoff import spec
 from tipoff.operators.sequence import BLK, look_back, number_rows, previous_run, running
+from tipoff.session import cut_lineage
 
 
 def series_features(
@@ -106,7 +107,9 @@ def streaks(team_rows: DataFrame) -> DataFrame:
     for kind, (keys, x) in STREAK_KINDS.items():
         by_keys.setdefault(tuple(keys), {})[f"STREAK_{kind}"] = x
     for i, (keys, outs) in enumerate(by_keys.items()):
-        out = series_features(out, list(keys), streaks=outs, pos=f"_POS{i}").drop(f"_POS{i}")
+        # Each pass reads its input twice (counts and rows); materialising
+        # between passes keeps earlier passes from being recomputed.
+        out = cut_lineage(series_features(out, list(keys), streaks=outs, pos=f"_POS{i}").drop(f"_POS{i}"))
     return out
 
 

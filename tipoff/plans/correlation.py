@@ -18,6 +18,7 @@ from tipoff.operators import rolling
 from tipoff.operators.profile import average_ranks, pearson
 from tipoff.operators.rolling import to_long
 from tipoff.plans.games import cleaned_games, team_games_job
+from tipoff.session import cut_lineage
 
 PAIR_COLUMNS = spec.GAME_STATS + ["HOME_TEAM_WINS"]
 
@@ -72,7 +73,7 @@ def home_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     wide = rolling.all_means(team_games_job(spark, data_dir)).where(F.col("TEAM1_home") == 1)
     cols = {rolling.mean_name(m, n): (f"{m}_{n}",) for m in spec.MEASURES for n in spec.ALL_WINDOWS}
     long = to_long(wide.withColumn("TARGET", F.col("TEAM1_win").cast("double")), ["GAME_ID", "SEASON", "TARGET"], cols, ["FEATURE"], "VALUE")
-    return long.withColumn("VALUE", F.col("VALUE").cast("double"))
+    return cut_lineage(long.withColumn("VALUE", F.col("VALUE").cast("double")))
 
 
 def spearman_vs_target_job(spark: SparkSession, data_dir: str) -> DataFrame:

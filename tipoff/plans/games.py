@@ -15,7 +15,7 @@ from tipoff.operators import clean, rolling
 from tipoff.operators.league import league_daily_avg, minus_league_avg
 from tipoff.operators.stack import stack_sides
 from tipoff.plans.features import build_features
-from tipoff.session import scratch_path
+from tipoff.session import cut_lineage, scratch_path
 from tipoff.sources.tables import load
 
 
@@ -63,7 +63,8 @@ def rolling_role_means_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def all_means_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rolling.all_means(team_games_job(spark, data_dir))
+    """All-games means, materialised: the league jobs read them three times."""
+    return cut_lineage(rolling.all_means(team_games_job(spark, data_dir)))
 
 
 def rolling_all_means_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,6 +112,19 @@ def pipeline(params: dict[str, float] | None = None, seed: int = SEED) -> Pipeli
     )
 
 
+# Rows per partition of a training input: boosting runs several small jobs
+# per tree, and a small input split into many tasks pays task overhead in
+# every one of them.
+ROWS_PER_FIT_PARTITION = 200_000
+
+
+def fit_input(rows: DataFrame) -> DataFrame:
+    """Materialise a training input with partitions sized by its row count."""
+    stored = cut_lineage(rows)
+    parts = max(1, -(-stored.count() // ROWS_PER_FIT_PARTITION))
+    return cut_lineage(stored.repartition(parts)) if parts != stored.rdd.getNumPartitions() else stored
+
+
 def labelled(rows: DataFrame) -> DataFrame:
     return rows.where(F.col(LABEL).isNotNull()).withColumn(LABEL, F.col(LABEL).cast("double"))
 
@@ -123,7 +136,7 @@ def probability(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def fit(train: DataFrame, params: dict[str, float] | None = None, seed: int = SEED) -> PipelineModel:
-    return pipeline(params, seed).fit(labelled(train))
+    return pipeline(params, seed).fit(fit_input(labelled(train)))
 
 
 def save_model(model: PipelineModel, path: str, fitted: DataFrame, extra: dict | None = None) -> None:
@@ -149,7 +162,7 @@ def cross_validate(
     """Stratified k-fold fits; every training row scored by the model that
     did not see it.  Returns (``GAME_ID, FOLD, PROB, TARGET``, fold models)."""
     rows = labelled(train)
-    folds = cut_lineage(splits.stratified_folds(rows, LABEL, k, seed))
+    folds = fit_input(splits.stratified_folds(rows, LABEL, k, seed))
 
     def one(i: int):
         model = pipeline(params, seed).fit(folds.where(F.col("FOLD") != i))
@@ -205,9 +218,9 @@ def fold_ensemble_scores_job(spark: SparkSession, data_dir: str, k: int = 5) ->
 def draw_params(rng: np.random.Generator) -> dict[str, float]:
     """One random tree setting (11 parameters)."""
     return {
-        "maxDepth": float(rng.integers(1, 5)),
-        "stepSize": float(np.exp(rng.uniform(math.log(0.01), math.log(0.3)))),
-        "maxIter": float(rng.integers(5, 41)),
+        "maxDepth": float(rng.integers(1, 4)),
+        "stepSize": float(np.exp(rng.uniform(math.log(0.02), math.log(0.3)))),
+        "maxIter": float(rng.integers(5, 26)),
         "subsamplingRate": float(rng.uniform(0.4, 1.0)),
         "featureFraction": float(rng.uniform(0.2, 1.0)),
         "maxBins": float(rng.choice([16, 32, 64])),
@@ -226,13 +239,17 @@ def tune(train: DataFrame, trials: int = 150, k: int = 5, seed: int = SEED, para
     rng = np.random.default_rng(seed)
     settings = [draw_params(rng) for _ in range(trials)]
     rows = cut_lineage(labelled(train))
-    folds = cut_lineage(splits.stratified_folds(rows, LABEL, k, seed))
+    folds = fit_input(splits.stratified_folds(rows, LABEL, k, seed))
+
+    def fold(t: int, i: int) -> DataFrame:
+        model = pipeline(settings[t], seed).fit(folds.where(F.col("FOLD") != i))
+        return probability(model, folds.where(F.col("FOLD") == i))
 
     def one(t: int) -> tuple[int, float]:
-        parts = []
-        for i in range(k):
-            model = pipeline(settings[t], seed).fit(folds.where(F.col("FOLD") != i))
-            parts.append(probability(model, folds.where(F.col("FOLD") == i)))
+        # The folds of a trial are fitted concurrently too: each fit is a
+        # chain of small jobs, so many in flight keep the executors busy.
+        with ThreadPoolExecutor(max_workers=k) as inner:
+            parts = list(inner.map(lambda i: fold(t, i), range(k)))
         auc = metrics.roc_auc(union_all(parts), "PROB", LABEL).first()["AUC"]
         return t, float(auc) if auc is not None else float("nan")
 
