@@ -256,3 +256,34 @@ def test_stratified_folds_balanced(spark):
         assert len(counts) == 5 and max(counts) - min(counts) <= 1
     again = splits.stratified_folds(df, "Y", 5, seed=3)
     assert sorted(out.collect()) == sorted(again.collect())
+
+
+def test_normalize_types_and_playoff_removal(spark):
+    from tipoff.operators.clean import normalize_types, remove_playoff
+
+    df = spark.createDataFrame(
+        [("2020-01-02", "104.0", "-3", "2019", 1), ("01/05/2020", "7", None, "2019", 0)],
+        "GAME_DATE_EST string, GAME_ID string, PTS_home string, SEASON string, PLAYOFF int",
+    )
+    out = normalize_types(df).collect()
+    assert [(r.GAME_DATE_EST, r.GAME_ID, r.PTS_home, r.SEASON) for r in out] == [
+        (dt.date(2020, 1, 2), 104, 3, 2019),
+        (dt.date(2020, 1, 5), 7, 0, 2019),
+    ]
+    assert remove_playoff(df, drop_rows=True).count() == 1
+    assert "PLAYOFF" not in remove_playoff(df).columns
+
+
+def test_feature_table_round_trip(spark, tmp_path):
+    from tipoff.sources.feature_store import read_feature_table, restore_column_names, write_feature_table
+
+    df = spark.createDataFrame(
+        [(dt.date(2020, 1, 2), 1, 2019, 0.5), (dt.date(2021, 1, 2), 2, 2020, 0.7)],
+        "GAME_DATE_EST date, GAME_ID long, SEASON int, PTS_AVG_LAST_3_ALL_x double",
+    )
+    write_feature_table(df, str(tmp_path), "feats", 1)
+    back = read_feature_table(spark, str(tmp_path), "feats", 1, season=2020)
+    assert [r.GAME_ID for r in back.collect()] == [2]
+    lowered = back.toDF(*[c.lower() for c in back.columns])
+    restored = restore_column_names(lowered, {c.lower(): c for c in df.columns})
+    assert sorted(restored.columns) == sorted(df.columns)

@@ -109,6 +109,37 @@ def clean_player_lines(raw: DataFrame) -> DataFrame:
     )
 
 
+def remove_playoff(df: DataFrame, drop_rows: bool = False) -> DataFrame:
+    """Drop the playoff flag; with ``drop_rows`` also drop playoff games."""
+    out = df.where(F.col("PLAYOFF") == 0) if drop_rows else df
+    return out.drop("PLAYOFF")
+
+
+def normalize_types(
+    df: DataFrame,
+    dates: Sequence[str] = ("GAME_DATE_EST",),
+    counts: Sequence[str] = ("PTS_home", "AST_home", "REB_home", "PTS_away", "AST_away", "REB_away"),
+    ids: Sequence[str] = ("GAME_ID", "HOME_TEAM_ID", "VISITOR_TEAM_ID"),
+    seasons: Sequence[str] = ("SEASON",),
+) -> DataFrame:
+    """One projection of casts: dates parsed, ids as longs, counts as
+    ``abs`` of zero-filled integers (through double, so '104.0' reads)."""
+    out = []
+    for c in df.columns:
+        x = F.col(f"`{c}`")
+        if c in dates:
+            out.append(F.coalesce(x.try_cast("date"), S.parse_date_text(x.cast("string"))).alias(c))
+        elif c in ids:
+            out.append(x.try_cast("double").try_cast("long").alias(c))
+        elif c in seasons:
+            out.append(x.try_cast("double").try_cast("int").alias(c))
+        elif c in counts:
+            out.append(F.abs(F.coalesce(x.try_cast("double"), F.lit(0.0))).try_cast("int").alias(c))
+        else:
+            out.append(x)
+    return df.select(*out)
+
+
 def fill_missing(df: DataFrame, columns: Sequence[str], value: float = 0) -> DataFrame:
     """Zero-fill ``columns`` (all columns when empty)."""
     return df.fillna(value, subset=list(columns) or None)
