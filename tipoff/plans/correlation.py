@@ -37,7 +37,15 @@ def spearman_pairs(rows: DataFrame, columns: list[str], row_id: str, top: int =
     ranks = average_ranks(long, ["COL"])
     ranked = long.join(ranks, ["COL", "VALUE"]).groupBy(row_id).pivot("COL", columns).agg(F.first("RANK"))
     pairs = [tuple(sorted(p)) for p in combinations(columns, 2)]
-    one = ranked.agg(*[pearson(F.col(a), F.col(b)).alias(f"p{i}") for i, (a, b) in enumerate(pairs)])
+    # Covariance per pair and deviation per column in one aggregate; rho is
+    # their ratio, null for a constant column.
+    moments = ranked.agg(
+        *[F.covar_pop(a, b).alias(f"c{i}") for i, (a, b) in enumerate(pairs)],
+        *[F.stddev_pop(c).alias(f"s_{c}") for c in columns],
+    )
+    one = moments.select(
+        *[F.try_divide(F.col(f"c{i}"), F.col(f"s_{a}") * F.col(f"s_{b}")).alias(f"p{i}") for i, (a, b) in enumerate(pairs)]
+    )
     long_rho = to_long(one, [], {f"p{i}": p for i, p in enumerate(pairs)}, ["COL_A", "COL_B"], "RHO").where(
         F.col("RHO").isNotNull()
     )

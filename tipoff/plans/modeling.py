@@ -69,9 +69,11 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encoded_sets(features: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(train, test, fitted encoding): test drops the warm-up season; codes
-    are offsets fitted on training rows only."""
-    tagged = splits.split_by_season(features)
+    """(train, test, fitted encoding) of completed games: test drops the
+    warm-up season; codes are offsets fitted on training rows only.  Pending
+    games carry a placeholder result, so they are scored, never learned from
+    or evaluated."""
+    tagged = splits.split_by_season(features.where(~S.is_pending("PTS_home") & F.col(LABEL).isNotNull()))
     fitted = tagged.where(F.col("SPLIT") == "TRAIN").agg(
         F.min("HOME_TEAM_ID").alias("MIN_TEAM"), F.min("SEASON").alias("MIN_SEASON")
     )
