@@ -63,3 +63,14 @@ def test_plans_use_no_row_at_a_time_python(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     plan = games.build_features_job(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_daily_refresh_replay_gives_same_rows(spark, data_root):
+    from tipoff.plans import refresh
+
+    folder = os.path.join(data_root, "sf0.001")
+    first = refresh.daily_refresh_job(spark, folder)
+    rows = sorted(map(tuple, first.select("GAME_ID", "HOME_TEAM_WIN_STREAK", "PTS_AVG_LAST_3_ALL_x").collect()))
+    again = refresh.daily_refresh_job(spark, folder)
+    assert sorted(map(tuple, again.select("GAME_ID", "HOME_TEAM_WIN_STREAK", "PTS_AVG_LAST_3_ALL_x").collect())) == rows
+    assert again.select("GAME_ID").distinct().count() == again.count()
