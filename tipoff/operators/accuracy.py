@@ -45,7 +45,7 @@ def completed(games: DataFrame) -> DataFrame:
     return games.where(~S.is_pending("PTS_home") & F.col("HOME_TEAM_WINS").isNotNull())
 
 
-def judge(scored: DataFrame, threshold: float = 0.5, strict: bool = False) -> DataFrame:
+def mark_predictions(scored: DataFrame, threshold: float = 0.5, strict: bool = False) -> DataFrame:
     """Add ``PREDICTION`` (``p >= threshold``) and ``CORRECT``."""
     pred = S.classify("HOME_WIN_PROB", threshold, strict)
     return scored.withColumn("PREDICTION", pred).withColumn("CORRECT", F.col("PREDICTION") == F.col("HOME_TEAM_WINS"))
@@ -80,7 +80,7 @@ def scored_season(scored: DataFrame, season: int | DataFrame) -> DataFrame:
         rows = pick.where(F.col("SEASON") == F.col("_PICK")).drop("_PICK")
     else:
         rows = scored.where(F.col("SEASON") == season)
-    rows = judge(completed(rows))
+    rows = mark_predictions(completed(rows))
     running_day = daily_running(rows).select("GAME_DATE_EST", F.col("ACCURACY").alias("OVERALL_RUNNING_ACCURACY"))
     return rows.join(running_day, "GAME_DATE_EST", "left").select(*SCORED_COLUMNS, "SEASON")
 
@@ -190,7 +190,7 @@ def recent_games(season_rows: DataFrame, n: int = 25) -> DataFrame:
 def season_summary(scored: DataFrame, seasons: DataFrame) -> DataFrame:
     """Per season in ``seasons``: completed games, correct predictions,
     accuracy, home wins and home-win rate; zeros for a season without games."""
-    rows = judge(completed(scored))
+    rows = mark_predictions(completed(scored))
     agg = rows.groupBy("SEASON").agg(
         F.count(F.lit(1)).cast("long").alias("TOTAL_GAMES"),
         F.sum(F.col("CORRECT").cast("int")).cast("long").alias("CORRECT_PREDICTIONS"),

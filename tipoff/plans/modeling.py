@@ -2,7 +2,7 @@
 calibration, scoring, importance and per-game attributions.
 
 The feature table is materialised once per job; every fit and every metric
-is a Spark job.  The driver only loops over folds and trials (small, fixed
+is a Spark job.  Spark's driver only loops over folds and trials (small, fixed
 counts) and keeps model objects, never data rows.  Fits of different folds
 or trials run concurrently from a thread pool so small fits share the
 cluster instead of queueing.
