@@ -43,3 +43,28 @@ k AS (SELECT FEATURE, {_avg_rank('v', 'FEATURE')} AS rv, {_avg_rank('y', 'FEATUR
 SELECT FEATURE, corr(rv, ry) AS RHO, COUNT(*) AS PAIRS FROM k GROUP BY FEATURE
 HAVING stddev_pop(rv) > 0 AND stddev_pop(ry) > 0
 """
+
+SPEARMAN_BY_PERIOD_SQL = f"""
+WITH ram AS ({ROLLING_ALL_MEANS_SQL}), tg AS ({TEAM_GAMES_SQL}),
+h AS (
+  SELECT r.MEASURE || '_' || CAST(r.N AS VARCHAR) AS FEATURE, r.VALUE AS v, CAST(t.TEAM1_win AS DOUBLE) AS y, t.SEASON
+  FROM ram r JOIN tg t USING (GAME_ID, TEAM1_home) WHERE r.TEAM1_home = 1
+),
+s AS (SELECT SEASON, row_number() OVER (ORDER BY SEASON DESC) AS k FROM (SELECT DISTINCT SEASON FROM h)),
+x AS (
+  SELECT 'ALL' AS PERIOD, FEATURE, v, y FROM h
+  UNION ALL SELECT 'LAST5', FEATURE, v, y FROM h JOIN s USING (SEASON) WHERE k <= 5
+  UNION ALL SELECT 'LAST1', FEATURE, v, y FROM h JOIN s USING (SEASON) WHERE k = 1
+),
+p AS (SELECT * FROM x WHERE v IS NOT NULL AND y IS NOT NULL),
+k AS (SELECT PERIOD, FEATURE, {_avg_rank('v', 'PERIOD, FEATURE')} AS rv, {_avg_rank('y', 'PERIOD, FEATURE')} AS ry FROM p),
+r AS (
+  SELECT PERIOD, FEATURE, CASE WHEN stddev_pop(rv) > 0 AND stddev_pop(ry) > 0 THEN corr(rv, ry) END AS RHO
+  FROM k GROUP BY 1, 2
+)
+SELECT FEATURE,
+       MAX(RHO) FILTER (WHERE PERIOD = 'ALL') AS RHO_ALL,
+       MAX(RHO) FILTER (WHERE PERIOD = 'LAST5') AS RHO_LAST5,
+       MAX(RHO) FILTER (WHERE PERIOD = 'LAST1') AS RHO_LAST1
+FROM r GROUP BY FEATURE
+"""
