@@ -24,7 +24,7 @@ from tipoff.operators.sequence import look_back, number_rows
 EXACT = "decimal(38,18)"
 
 
-def league_daily_avg(
+def league_daily_long(
     rows: DataFrame,
     values: Sequence[str],
     team_keys: Sequence[str] = ("TEAM1",),
@@ -32,14 +32,14 @@ def league_daily_avg(
     day: str = "GAME_DATE_EST",
     game_id: str = "GAME_ID",
     pos: str | None = None,
-    suffix: str = "_LEAGUE_AVG",
 ) -> DataFrame:
-    """Daily league means of ``values``: one row per (group, day) from the
-    group's first to last game day, with ``<value><suffix>`` columns.
+    """Daily league means in long form: one row per (group, day, ``NAME``)
+    from the group's first to last game day, with ``LEAGUE_AVG``.
 
-    ``rows`` hold one row per team game.  When a team has several games on a
-    day, the highest game id holds the day's value.  ``pos`` names an existing
-    0-based position of each row in its team's (day, game id) order.
+    ``rows`` hold one row per team game with the ``values`` columns.  When a
+    team has several games on a day, the highest game id holds the day's
+    value.  ``pos`` names an existing 0-based position of each row in its
+    team's (day, game id) order.
     """
     team_keys, group_keys, values = list(team_keys), list(group_keys), list(values)
     keys = team_keys + [k for k in group_keys if k not in team_keys]
@@ -49,78 +49,93 @@ def league_daily_avg(
     slim = rows.select(*keys, day, pos, *values)
 
     def prev(w):
-        return [F.lag(v, 1).over(w).alias(f"_PREV_{v}") for v in values]
+        return [F.lag(v, 1).over(w).alias(f"_PREV_{i}") for i, v in enumerate(values)]
 
     with_prev = look_back(slim, keys, 1, prev, pos)
+    # One value column from here on: the plan no longer grows with the values.
+    pairs = ", ".join(f"'{v}', `{v}`, `_PREV_{i}`" for i, v in enumerate(values))
+    long = with_prev.select(
+        *group_keys, F.col(day).alias("_DAY"), F.expr(f"stack({len(values)}, {pairs}) AS (NAME, _V, _P)")
+    )
+
+    def exact(c):
+        return F.coalesce(F.col(c).cast(EXACT), F.lit(0).cast(EXACT))
 
-    def delta(v: str, sign: int, src: str):
-        c = F.col(src)
-        return (
-            (F.lit(sign) * c.cast(EXACT)).cast(EXACT).alias(f"_DV_{v}"),
-            F.when(c.isNotNull(), F.lit(sign)).otherwise(F.lit(0)).cast("long").alias(f"_DC_{v}"),
-        )
+    def present(c):
+        return F.when(F.col(c).isNotNull(), 1).otherwise(0)
 
     # A row adds its value and retires the one it replaces on the same day.
-    adds = with_prev.select(
+    adds = long.select(
         *group_keys,
-        F.col(day).alias("_DAY"),
-        *[
-            x
-            for v in values
-            for x in (
-                (F.coalesce(F.col(v).cast(EXACT), F.lit(0).cast(EXACT)) - F.coalesce(F.col(f"_PREV_{v}").cast(EXACT), F.lit(0).cast(EXACT)))
-                .cast(EXACT)
-                .alias(f"_DV_{v}"),
-                (
-                    F.when(F.col(v).isNotNull(), 1).otherwise(0)
-                    - F.when(F.col(f"_PREV_{v}").isNotNull(), 1).otherwise(0)
-                )
-                .cast("long")
-                .alias(f"_DC_{v}"),
-            )
-        ],
+        "_DAY",
+        "NAME",
+        (exact("_V") - exact("_P")).cast(EXACT).alias("_DV"),
+        (present("_V") - present("_P")).cast("long").alias("_DC"),
+        F.lit(0).alias("_IN"),
     )
     # After its last game day a team's value leaves the league.
     last = rows.groupBy(*keys).agg(
-        F.max_by(F.struct(*[F.col(v) for v in values]), F.col(pos)).alias("_LAST"),
+        F.max_by(F.struct(*[F.col(v).alias(f"_L{i}") for i, v in enumerate(values)]), F.col(pos)).alias("_LAST"),
         F.max(day).alias("_LASTDAY"),
     )
+    last_pairs = ", ".join(f"'{v}', _LAST._L{i}" for i, v in enumerate(values))
     exits = last.select(
+        *group_keys, F.date_add("_LASTDAY", 1).alias("_DAY"), F.expr(f"stack({len(values)}, {last_pairs}) AS (NAME, _V)")
+    ).select(
         *group_keys,
-        F.date_add("_LASTDAY", 1).alias("_DAY"),
-        *[x for v in values for x in delta(v, -1, f"_LAST.{v}")],
+        "_DAY",
+        "NAME",
+        (-exact("_V")).cast(EXACT).alias("_DV"),
+        (-present("_V")).cast("long").alias("_DC"),
+        F.lit(0).alias("_IN"),
     )
     bounds = rows.groupBy(*group_keys).agg(F.min(day).alias("_FIRST"), F.max(day).alias("_END"))
     spine = bounds.select(
         *group_keys,
         F.explode(F.sequence("_FIRST", "_END")).alias("_DAY"),
-        *[x for v in values for x in (F.lit(0).cast(EXACT).alias(f"_DV_{v}"), F.lit(0).cast("long").alias(f"_DC_{v}"))],
+        F.explode(F.array(*[F.lit(v) for v in values])).alias("NAME"),
+        F.lit(0).cast(EXACT).alias("_DV"),
+        F.lit(0).cast("long").alias("_DC"),
         F.lit(1).alias("_IN"),
     )
-    events = adds.unionByName(exits, allowMissingColumns=True).unionByName(spine, allowMissingColumns=True)
-    daily = events.groupBy(*group_keys, "_DAY").agg(
-        *[F.sum(f"_DV_{v}").alias(f"_DV_{v}") for v in values],
-        *[F.sum(f"_DC_{v}").alias(f"_DC_{v}") for v in values],
-        F.max("_IN").alias("_IN"),
+    daily = (
+        adds.unionByName(exits)
+        .unionByName(spine)
+        .groupBy(*group_keys, "NAME", "_DAY")
+        .agg(F.sum("_DV").alias("_DV"), F.sum("_DC").alias("_DC"), F.max("_IN").alias("_IN"))
     )
-    w = Window.partitionBy(*group_keys).orderBy("_DAY").rowsBetween(Window.unboundedPreceding, 0)
+    # One window partition per (group, value): its rows are the calendar days.
+    w = Window.partitionBy(*group_keys, "NAME").orderBy("_DAY").rowsBetween(Window.unboundedPreceding, 0)
+    total, count = F.sum("_DV").over(w), F.sum("_DC").over(w)
     out = daily.select(
         *group_keys,
         F.col("_DAY").alias(day),
+        "NAME",
         "_IN",
-        *[
-            F.when(
-                F.sum(f"_DC_{v}").over(w) > 0,
-                F.sum(f"_DV_{v}").over(w).cast("double") / F.sum(f"_DC_{v}").over(w),
-            ).alias(f"{v}{suffix}")
-            for v in values
-        ],
+        F.when(count > 0, total.cast("double") / count).alias("LEAGUE_AVG"),
     )
     # Exit events may land the day after the last game day; only calendar
     # days of the spine are reported.
     return out.where(F.col("_IN") == 1).drop("_IN")
 
 
+def league_daily_avg(
+    rows: DataFrame,
+    values: Sequence[str],
+    team_keys: Sequence[str] = ("TEAM1",),
+    group_keys: Sequence[str] = (),
+    day: str = "GAME_DATE_EST",
+    game_id: str = "GAME_ID",
+    pos: str | None = None,
+    suffix: str = "_LEAGUE_AVG",
+) -> DataFrame:
+    """Daily league means as one row per (group, day) with a
+    ``<value><suffix>`` column per value (a pivot of the daily long table)."""
+    long = league_daily_long(rows, values, team_keys, group_keys, day, game_id, pos)
+    wide = long.groupBy(*group_keys, day).pivot("NAME", list(values)).agg(F.first("LEAGUE_AVG"))
+    return wide.select(*group_keys, day, *[F.col(f"`{v}`").alias(f"{v}{suffix}") for v in values])
+
+
 def minus_league_avg(
     rows: DataFrame,
     league: DataFrame,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tipoff import spec
 from tipoff.operators import clean, rolling
-from tipoff.operators.league import league_daily_avg, minus_league_avg
+from tipoff.operators.league import league_daily_avg, league_daily_long, minus_league_avg
 from tipoff.operators.stack import stack_sides
 from tipoff.plans.features import build_features
 from tipoff.session import cut_lineage, scratch_path
@@ -93,10 +93,13 @@ ALL_VALUES = [rolling.mean_name(m, n) for m in spec.MEASURES for n in spec.ALL_W
 def league_daily_avg_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily league mean of every all-games rolling measure."""
     wide = all_means_wide(spark, data_dir)
-    league = league_daily_avg(wide, ALL_VALUES, team_keys=["TEAM1"], pos="POS_ALL")
-    cols = {f"{v}_LEAGUE_AVG": (m, n) for v, (m, n) in zip(ALL_VALUES, [(m, n) for m in spec.MEASURES for n in spec.ALL_WINDOWS])}
-    long = rolling.to_long(league, ["GAME_DATE_EST"], cols, ["MEASURE", "N"], "LEAGUE_AVG")
-    return long.withColumn("N", F.col("N").cast("int"))
+    long = league_daily_long(wide, ALL_VALUES, team_keys=["TEAM1"], pos="POS_ALL")
+    return long.select(
+        "GAME_DATE_EST",
+        F.regexp_extract("NAME", r"^(.*)_([0-9]+)$", 1).alias("MEASURE"),
+        F.regexp_extract("NAME", r"^(.*)_([0-9]+)$", 2).cast("int").alias("N"),
+        "LEAGUE_AVG",
+    )
 
 
 def minus_league_avg_job(spark: SparkSession, data_dir: str) -> DataFrame:
