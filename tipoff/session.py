@@ -63,10 +63,9 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return the
-    reloaded frame, so that lost executors never recompute long plans."""
-    spark = df.sparkSession
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(shared_root(spark))
-    return df.checkpoint(eager=True)
+    """Write ``df`` as a Parquet table in the shared folder and return the
+    table read back, so later stages (and executors replacing lost ones)
+    start from stored rows instead of recomputing a long plan."""
+    path = scratch_path(df.sparkSession, "stage")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
