@@ -101,17 +101,19 @@ def _gbt(params: dict[str, float], seed: int) -> GBTClassifier:
     )
 
 
+def prepare_stages() -> list:
+    """Fill missing inputs and assemble the feature vector."""
+    cols = input_columns()
+    fill = ", ".join(f"coalesce(CAST(`{c}` AS DOUBLE), {MISSING}) AS `_IN_{c}`" for c in cols)
+    return [
+        SQLTransformer(statement=f"SELECT *, {fill} FROM __THIS__"),
+        VectorAssembler(inputCols=[f"_IN_{c}" for c in cols], outputCol="features"),
+    ]
+
+
 def pipeline(params: dict[str, float] | None = None, seed: int = SEED) -> Pipeline:
     """Fill missing inputs, assemble the vector, boost trees."""
-    cols = input_columns()
-    fill = ", ".join(f"coalesce(CAST(`{c}` AS DOUBLE), {MISSING}) AS `{c}`" for c in cols)
-    return Pipeline(
-        stages=[
-            SQLTransformer(statement=f"SELECT *, {fill.replace(' AS `', ' AS `_IN_')} FROM __THIS__"),
-            VectorAssembler(inputCols=[f"_IN_{c}" for c in cols], outputCol="features"),
-            _gbt(params or {}, seed),
-        ]
-    )
+    return Pipeline(stages=[*prepare_stages(), _gbt(params or {}, seed)])
 
 
 # Rows per partition of a training input: boosting runs several small jobs
@@ -241,11 +243,14 @@ def tune(train: DataFrame, trials: int = 150, k: int = 5, seed: int = SEED, para
     rng = np.random.default_rng(seed)
     settings = [draw_params(rng) for _ in range(trials)]
     rows = cut_lineage(labelled(train))
-    folds = fit_input(splits.stratified_folds(rows, LABEL, k, seed))
+    folds = splits.stratified_folds(rows, LABEL, k, seed)
+    # Vectors are assembled once; every trial and fold only trains the booster.
+    vectors = fit_input(PipelineModel(stages=prepare_stages()).transform(folds).select("GAME_ID", "FOLD", "features", LABEL))
 
     def fold(t: int, i: int) -> DataFrame:
-        model = pipeline(settings[t], seed).fit(folds.where(F.col("FOLD") != i))
-        return probability(model, folds.where(F.col("FOLD") == i))
+        model = _gbt(settings[t], seed).fit(vectors.where(F.col("FOLD") != i))
+        held = model.transform(vectors.where(F.col("FOLD") == i))
+        return held.select("GAME_ID", vector_to_array("probability")[1].alias("PROB"), LABEL)
 
     def one(t: int) -> tuple[int, float]:
         # The folds of a trial are fitted concurrently too: each fit is a
