@@ -166,12 +166,16 @@ def cross_validate(
     """Stratified k-fold fits; every training row scored by the model that
     did not see it.  Returns (``GAME_ID, FOLD, PROB, TARGET``, fold models)."""
     rows = labelled(train)
-    folds = fit_input(splits.stratified_folds(rows, LABEL, k, seed))
+    folds = splits.stratified_folds(rows, LABEL, k, seed)
+    prepare = prepare_stages()
+    vectors = fit_input(PipelineModel(stages=prepare).transform(folds).select("GAME_ID", "FOLD", "features", LABEL))
 
     def one(i: int):
-        model = pipeline(params, seed).fit(folds.where(F.col("FOLD") != i))
-        held = probability(model, folds.where(F.col("FOLD") == i)).withColumn("FOLD", F.lit(i))
-        return model, held
+        booster = _gbt(params or {}, seed).fit(vectors.where(F.col("FOLD") != i))
+        held = booster.transform(vectors.where(F.col("FOLD") == i)).select(
+            "GAME_ID", vector_to_array("probability")[1].alias("PROB"), LABEL, F.lit(i).alias("FOLD")
+        )
+        return PipelineModel(stages=[*prepare, booster]), held
 
     with ThreadPoolExecutor(max_workers=k) as pool:
         results = list(pool.map(one, range(k)))
