@@ -287,3 +287,14 @@ def test_feature_table_round_trip(spark, tmp_path):
     lowered = back.toDF(*[c.lower() for c in back.columns])
     restored = restore_column_names(lowered, {c.lower(): c for c in df.columns})
     assert sorted(restored.columns) == sorted(df.columns)
+
+
+def test_scored_season_of_empty_input_keeps_schema(spark):
+    scored = spark.createDataFrame(
+        [],
+        "GAME_ID long, GAME_DATE_EST date, HOME_TEAM_ID long, VISITOR_TEAM_ID long, SEASON int, "
+        "PTS_home int, HOME_TEAM_WINS int, HOME_WIN_PROB double",
+    )
+    out = A.scored_season(scored, 2023)
+    assert out.count() == 0
+    assert out.columns == A.SCORED_COLUMNS + ["SEASON"]
