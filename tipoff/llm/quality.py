@@ -19,7 +19,15 @@ LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
 #: Measures with a limit, and the least distance of the limit from the usual
 #: range. Where a group hardly varies, small deviations are no fault.
-MEASURES = {"symbol_share": 0.1, "line_repeat_share": 0.3, "word_repeat_share": 0.15, "upper_share": 0.3, "word_length": 3.0, "lone_mark_share": 0.1}
+MEASURES = {
+    "symbol_share": 0.1,
+    "line_repeat_share": 0.5,
+    "word_repeat_share": 0.3,
+    "stutter_share": 0.1,
+    "single_share": 0.1,
+    "upper_share": 0.3,
+    "word_length": 3.0,
+}
 #: A limit lies this many interquartile ranges outside the quartiles.
 REACH = 4.0
 #: Rows that a group needs for limits of its own; smaller groups use those of
@@ -67,6 +75,7 @@ def measure(docs: DataFrame) -> DataFrame:
         bind(words(text), lambda t: F.struct(
             F.size(t).cast("long").alias("n_words"),
             F.size(F.filter(t, lambda w: F.length(w) == 1)).alias("n_single"),
+            F.size(F.filter(t, lambda w, i: F.get(t, i - 1) == w)).alias("n_stutter"),
             repeated_words(t).alias("n_repeat_words"),
         )).alias("w"),
         F.length(F.translate(text, SPACE_CHARS, "")).cast("long").alias("word_chars"),
@@ -83,7 +92,8 @@ def measure(docs: DataFrame) -> DataFrame:
         share(F.col("w.n_repeat_words"), F.col("w.n_words")).alias("word_repeat_share"),
         share(F.col("n_upper"), F.col("word_chars")).alias("upper_share"),
         share(F.col("word_chars"), F.col("w.n_words")).alias("word_length"),
-        share(F.col("w.n_single"), F.col("w.n_words")).alias("lone_mark_share"),
+        share(F.col("w.n_single"), F.col("w.n_words")).alias("single_share"),
+        share(F.col("w.n_stutter"), F.col("w.n_words")).alias("stutter_share"),
     )
 
 
