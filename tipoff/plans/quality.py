@@ -196,10 +196,10 @@ def team_profile_job(spark: SparkSession, data_dir: str, season: int | None = No
 
 
 def sample_rows_job(spark: SparkSession, data_dir: str, n: int = 5, seed: int = 42) -> DataFrame:
-    """``n`` raw game rows chosen by a seeded hash of the whole row and its
-    file position: repeatable, and every row can be drawn."""
+    """``n`` raw game rows chosen by a seeded hash of the whole row: a copy of
+    the table gives the same rows, and every row can be drawn."""
     games = load(spark, data_dir, "games", with_position=True)
-    h = F.xxhash64(F.lit(seed), F.col("_FILE"), F.col("_ROW"), *[F.col(c) for c in GAME_COLUMNS])
+    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in GAME_COLUMNS])
     picked = games.orderBy(h, "_FILE", "_ROW").limit(n)
     return picked.select("GAME_ID", "GAME_DATE_EST", "HOME_TEAM_ID", "VISITOR_TEAM_ID", "PTS_home", "PTS_away", "LOADED_AT")
 

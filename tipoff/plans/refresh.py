@@ -53,11 +53,12 @@ def refresh_features(
     pages: DataFrame,
     as_of: dt.date,
     out: str,
+    lookback_days: int = 7,
 ) -> DataFrame:
     """Merge, clean, build features and write them under ``out`` partitioned
     by season (replacing an earlier run of the same day); returns the
     written table."""
-    merged = merged_history(history, feed, pages, as_of)
+    merged = merged_history(history, feed, pages, as_of, lookback_days)
     games = clean.clean_games(merged.withColumn("LOADED_AT", F.lit(None).cast("timestamp")))
     features = build_features(games)
     features.write.mode("overwrite").partitionBy("SEASON").parquet(out)

@@ -93,7 +93,7 @@ def feed_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> D
     return spark.readStream.schema(BOXSCORE_FEED).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
 
-def run_results_stream(spark: SparkSession, source: str, root: str, timeout_s: int = 600) -> DataFrame:
+def run_results_stream(spark: SparkSession, source: str, root: str) -> DataFrame:
     """Process every available feed file into the results table under
     ``root`` and return the current game rows."""
     query = (
@@ -103,10 +103,7 @@ def run_results_stream(spark: SparkSession, source: str, root: str, timeout_s: i
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination(timeout_s)
-    if query.isActive:
-        query.stop()
-        raise TimeoutError("results stream did not finish in time")
+    query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
     return current_results(spark, root)
@@ -122,23 +119,26 @@ def stream_results_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(*RESULT_COLUMNS)
 
 
-def refresh_batch(spark: SparkSession, data_dir: str, batch: DataFrame, batch_id: int) -> None:
-    """Run the daily refresh for the day of the batch's newest fetch."""
+def refresh_batch(spark: SparkSession, data_dir: str, root: str, batch: DataFrame, batch_id: int) -> None:
+    """Add the batch to the results under ``root`` and run the daily refresh
+    with all results so far, for the day of the batch's newest fetch."""
     newest = batch.agg(F.max("FETCHED_AT").alias("_T")).first()["_T"]
     if newest is None:
         return
+    upsert_batch(spark, root, batch, batch_id)
     as_of = newest.date() if isinstance(newest, dt.datetime) else newest
     refresh_features(
         spark,
         load(spark, data_dir, "games", with_position=True),
-        batch,
+        spark.read.parquet(snapshot(root, batch_id)),
         load(spark, data_dir, "web_pages"),
         as_of,
         snapshot_path(spark, "stream_feature_snapshots", as_of),
+        lookback_days=(as_of - dt.date(1900, 1, 1)).days,  # every result that the stream has seen
     )
 
 
-def stream_refresh_job(spark: SparkSession, data_dir: str, timeout_s: int = 1200) -> DataFrame:
+def stream_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily refresh run for each arriving batch of feed rows; returns
     the newest feature snapshot."""
     root = f"{shared_root(spark)}/tipoff/refresh_stream/{_tag(data_dir)}"
@@ -148,7 +148,7 @@ def stream_refresh_job(spark: SparkSession, data_dir: str, timeout_s: int = 1200
         newest = df.agg(F.max("FETCHED_AT").alias("_T")).first()["_T"]
         if newest is not None:
             days.append(newest.date())
-        refresh_batch(spark, data_dir, df, batch_id)
+        refresh_batch(spark, data_dir, root, df, batch_id)
 
     query = (
         feed_stream(spark, feed_source(data_dir))
@@ -157,10 +157,7 @@ def stream_refresh_job(spark: SparkSession, data_dir: str, timeout_s: int = 1200
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination(timeout_s)
-    if query.isActive:
-        query.stop()
-        raise TimeoutError("refresh stream did not finish in time")
+    query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
     if not days:
