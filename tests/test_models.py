@@ -6,6 +6,7 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from tipoff.operators import splits
 from tipoff.plans import modeling
 
 
@@ -40,3 +41,41 @@ def test_out_of_fold_rows_are_scored_once(spark, sets):
     counts = oof.groupBy("GAME_ID").count().agg(F.max("count"), F.count(F.lit(1))).first()
     assert counts[0] == 1
     assert counts[1] == train.where(F.col("TARGET").isNotNull()).count()
+    folds = splits.stratified_folds(train, "TARGET", 3, modeling.SEED).select("GAME_ID", "FOLD")
+    assert oof.select("GAME_ID", "FOLD").exceptAll(folds).isEmpty()
+
+
+def test_pending_games_are_scored_but_not_learned_from(spark, sets):
+    _, test, _ = sets
+    pending = test.where("PTS_home = 0")
+    assert pending.where("OUTCOME is not null").isEmpty()
+    assert test.where("PTS_home <> 0 and OUTCOME is null").isEmpty()
+
+
+def test_search_has_one_best_trial_and_repeatable_settings(spark, sets):
+    train, _, _ = sets
+    rows = modeling.tune(train, trials=12, k=2).collect()
+    assert sorted(r.TRIAL for r in rows) == list(range(12))
+    best = [r for r in rows if r.BEST]
+    assert len(best) == 1 and best[0].AUC == max(r.AUC for r in rows)
+    drawn = modeling.draw_settings(12)
+    assert all(r.PARAMS == drawn[r.TRIAL] and len(r.PARAMS) == 11 for r in rows)
+
+
+def test_published_model_scores_as_it_was_selected(spark, sets, tmp_path):
+    train, test, fitted = sets
+    model = modeling.fit(train, {"maxIter": 5.0})
+    oof = modeling.cross_validate(train, 2, {"maxIter": 5.0})[0]
+    sigmoid, isotonic = modeling.sigmoid_fits(oof, 2), modeling.isotonic_fits(oof, 2)
+    probs = modeling.probability(model, test)
+    expected = {
+        "base": probs.withColumn("CALIBRATED", F.col("PROB")),
+        "sigmoid": modeling.sigmoid_calibrated(probs, sigmoid),
+        "isotonic": modeling.isotonic_calibrated(probs, isotonic),
+    }
+    games = test.drop("HOME_CODE", "VISITOR_CODE", "SEASON_CODE")
+    for selected, frame in expected.items():
+        path = str(tmp_path / selected)
+        modeling.publish_model(model, path, fitted, selected, sigmoid, isotonic)
+        got = {r.GAME_ID: r.PROB for r in modeling.published_probability(spark, path, games).collect()}
+        assert got == pytest.approx({r.GAME_ID: r.CALIBRATED for r in frame.collect()})

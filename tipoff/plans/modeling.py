@@ -16,13 +16,13 @@ from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pyspark import cloudpickle
 
@@ -47,14 +47,18 @@ GBT_DEFAULTS = {
     "minInstancesPerNode": 30.0,
     "minInfoGain": 0.0,
     "minWeightFractionPerNode": 0.0,
-    "impurityVariance": 1.0,
-    "seedOffset": 0.0,
+    # Weight of home wins relative to visitor wins, and by how much the weight
+    # of a game grows per season, as an exponent.
+    "homeWinWeight": 1.0,
+    "seasonGrowth": 0.0,
 }
 # Missing model inputs become this value, below every real value, so trees
 # can route them on their own.
 MISSING = -1.0e6
 CODE_COLUMNS = {"HOME_TEAM_ID": "HOME_CODE", "VISITOR_TEAM_ID": "VISITOR_CODE", "SEASON": "SEASON_CODE"}
-LABEL = "TARGET"
+# The result that models learn from: null for pending games, whose TARGET is a
+# placeholder. They are scored, never learned from or evaluated.
+LABEL = "OUTCOME"
 SEED = 13
 
 
@@ -69,11 +73,10 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encoded_sets(features: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(train, test, fitted encoding) of completed games: test drops the
-    warm-up season; codes are offsets fitted on training rows only.  Pending
-    games carry a placeholder result, so they are scored, never learned from
-    or evaluated."""
-    tagged = splits.split_by_season(features.where(~S.is_pending("PTS_home") & F.col(LABEL).isNotNull()))
+    """(train, test, fitted encoding) of all games, with ``OUTCOME``: test drops
+    the warm-up season; codes are offsets fitted on training rows only."""
+    outcome = F.when(~S.is_pending("PTS_home"), F.col("TARGET").cast("double"))
+    tagged = splits.split_by_season(features.withColumn(LABEL, outcome))
     fitted = tagged.where(F.col("SPLIT") == "TRAIN").agg(
         F.min("HOME_TEAM_ID").alias("MIN_TEAM"), F.min("SEASON").alias("MIN_SEASON")
     )
@@ -97,7 +100,8 @@ def _gbt(params: dict[str, float], seed: int) -> GBTClassifier:
         minInstancesPerNode=int(p["minInstancesPerNode"]),
         minInfoGain=float(p["minInfoGain"]),
         minWeightFractionPerNode=float(p["minWeightFractionPerNode"]),
-        seed=seed + int(p["seedOffset"]),
+        weightCol=WEIGHT,
+        seed=seed,
     )
 
 
@@ -111,26 +115,49 @@ def prepare_stages() -> list:
     ]
 
 
-def pipeline(params: dict[str, float] | None = None, seed: int = SEED) -> Pipeline:
-    """Fill missing inputs, assemble the vector, boost trees."""
-    return Pipeline(stages=[*prepare_stages(), _gbt(params or {}, seed)])
+WEIGHT = "GAME_WEIGHT"
+# Partitions of a training input. Row subsampling is seeded per partition, so
+# the number is fixed, not derived from the data or the machine: raise it for
+# training sets of many millions of games.
+FIT_PARTITIONS = 8
 
 
-# Rows per partition of a training input: boosting runs several small jobs
-# per tree, and a small input split into many tasks pays task overhead in
-# every one of them.
-ROWS_PER_FIT_PARTITION = 200_000
+def labelled(rows: DataFrame) -> DataFrame:
+    """The games with a known result."""
+    return rows.where(F.col(LABEL).isNotNull())
 
 
-def fit_input(rows: DataFrame) -> DataFrame:
-    """Materialise a training input with partitions sized by its row count."""
-    stored = cut_lineage(rows)
-    parts = max(1, -(-stored.count() // ROWS_PER_FIT_PARTITION))
-    return cut_lineage(stored.repartition(parts)) if parts != stored.rdd.getNumPartitions() else stored
+def weighted(rows: DataFrame, params: dict[str, float] | None = None) -> DataFrame:
+    """``rows`` with the weight that each game has in a fit."""
+    p = {**GBT_DEFAULTS, **(params or {})}
+    side = F.when(F.col(LABEL) == 1, F.lit(float(p["homeWinWeight"]))).otherwise(1.0)
+    return rows.withColumn(WEIGHT, side * F.exp(F.lit(float(p["seasonGrowth"])) * F.col("SEASON_CODE")))
 
 
-def labelled(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col(LABEL).isNotNull()).withColumn(LABEL, F.col(LABEL).cast("double"))
+def dealt(rows: DataFrame, partitions: int = FIT_PARTITIONS) -> DataFrame:
+    """``rows`` in the same partitions and order whatever machine reads them."""
+    return rows.repartition(partitions, "GAME_ID").sortWithinPartitions("GAME_ID")
+
+
+def vectors_of(rows: DataFrame) -> DataFrame:
+    """Feature vectors, assembled and stored once for all fits on them."""
+    kept = [c for c in ("GAME_ID", "FOLD", "SEASON_CODE", "features", LABEL) if c in [*rows.columns, "features"]]
+    return cut_lineage(PipelineModel(stages=prepare_stages()).transform(rows).select(*kept))
+
+
+def stop_early(vectors: DataFrame, params: dict[str, float] | None = None, seed: int = SEED) -> dict[str, float]:
+    """``params`` with as many rounds as predict the latest season of
+    ``vectors`` best when learned from the seasons before it. A single season
+    leaves the number as it is."""
+    params = dict(params or {})
+    known = labelled(vectors)
+    last = known.agg(F.max("SEASON_CODE")).first()[0]
+    earlier = known.where(F.col("SEASON_CODE") < F.lit(last))
+    if earlier.isEmpty():
+        return params
+    booster = _gbt(params, seed).fit(dealt(weighted(earlier, params)))
+    losses = booster.evaluateEachIteration(weighted(known.where(F.col("SEASON_CODE") == last)))
+    return {**params, "maxIter": float(1 + int(np.argmin(losses)))}
 
 
 def probability(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -140,7 +167,12 @@ def probability(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def fit(train: DataFrame, params: dict[str, float] | None = None, seed: int = SEED) -> PipelineModel:
-    return pipeline(params, seed).fit(fit_input(labelled(train)))
+    """The model of the games of ``train`` with a known result. Without
+    ``params`` the defaults hold, and the number of rounds is found first."""
+    vectors = vectors_of(train)
+    params = stop_early(vectors, seed=seed) if params is None else params
+    booster = _gbt(params, seed).fit(dealt(weighted(labelled(vectors), params)))
+    return PipelineModel(stages=[*prepare_stages(), booster])
 
 
 def save_model(model: PipelineModel, path: str, fitted: DataFrame, extra: dict | None = None) -> None:
@@ -164,14 +196,14 @@ def cross_validate(
     train: DataFrame, k: int = 5, params: dict[str, float] | None = None, seed: int = SEED
 ) -> tuple[DataFrame, list[PipelineModel]]:
     """Stratified k-fold fits; every training row scored by the model that
-    did not see it.  Returns (``GAME_ID, FOLD, PROB, TARGET``, fold models)."""
-    rows = labelled(train)
-    folds = splits.stratified_folds(rows, LABEL, k, seed)
+    did not see it, pending games included.  Returns (``GAME_ID, FOLD, PROB,
+    OUTCOME``, fold models)."""
     prepare = prepare_stages()
-    vectors = fit_input(PipelineModel(stages=prepare).transform(folds).select("GAME_ID", "FOLD", "features", LABEL))
+    vectors = vectors_of(splits.stratified_folds(train.where("TARGET is not null"), "TARGET", k, seed))
 
     def one(i: int):
-        booster = _gbt(params or {}, seed).fit(vectors.where(F.col("FOLD") != i))
+        seen = weighted(labelled(vectors.where(F.col("FOLD") != i)), params)
+        booster = _gbt(params or {}, seed).fit(dealt(seen))
         held = booster.transform(vectors.where(F.col("FOLD") == i)).select(
             "GAME_ID", vector_to_array("probability")[1].alias("PROB"), LABEL, F.lit(i).alias("FOLD")
         )
@@ -184,12 +216,14 @@ def cross_validate(
 
 
 def ensemble_probability(models: list[PipelineModel], rows: DataFrame) -> DataFrame:
-    """Mean probability of the fold models per game."""
-    parts = [probability(m, rows).select("GAME_ID", F.col("PROB").alias(f"_P{i}")) for i, m in enumerate(models)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.join(p, "GAME_ID")
-    mean = sum(F.col(f"_P{i}") for i in range(len(models))) / len(models)
+    """Mean probability of the fold models per game: inputs are prepared once
+    and each model adds a column."""
+    out = PipelineModel(stages=models[0].stages[:-1]).transform(rows).select("GAME_ID", "features")
+    for i, model in enumerate(models):
+        booster = model.stages[-1]
+        names = {booster.rawPredictionCol: f"_R{i}", booster.probabilityCol: f"_P{i}", booster.predictionCol: f"_C{i}"}
+        out = booster.transform(out, names)
+    mean = sum(vector_to_array(f"_P{i}")[1] for i in range(len(models))) / len(models)
     return out.select("GAME_ID", mean.alias("PROB"))
 
 
@@ -198,11 +232,11 @@ def ensemble_probability(models: list[PipelineModel], rows: DataFrame) -> DataFr
 
 def train_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on the training seasons, save the model with its input schema and
-    encodings, and score the test season."""
+    encodings, and score every game of the test season."""
     train, test, fitted = encoded_sets(feature_table(spark, data_dir))
     model = fit(train)
     save_model(model, scratch_path(spark, "home_win_model"), fitted, {"params": GBT_DEFAULTS})
-    scored = probability(model, labelled(test))
+    scored = probability(model, test)
     return scored.select("GAME_ID", "PROB", S.classify("PROB").alias("PREDICTION"))
 
 
@@ -219,64 +253,87 @@ def fold_ensemble_scores_job(spark: SparkSession, data_dir: str, k: int = 5) ->
     train, test, _ = encoded_sets(feature_table(spark, data_dir))
     oof, models = cross_validate(train, k)
     best = metrics.best_threshold(metrics.roc_points(oof, "PROB", LABEL)).select(F.col("BEST_THRESHOLD").alias("THRESHOLD"))
-    probs = attach_one_row(ensemble_probability(models, labelled(test)), best)
+    probs = attach_one_row(ensemble_probability(models, test), best)
     return probs.select("GAME_ID", "PROB", "THRESHOLD", (F.col("PROB") > F.col("THRESHOLD")).cast("int").alias("PREDICTION"))
 
 
-def draw_params(rng: np.random.Generator) -> dict[str, float]:
-    """One random tree setting (11 parameters)."""
-    return {
-        "maxDepth": float(rng.integers(1, 4)),
-        "stepSize": float(np.exp(rng.uniform(math.log(0.02), math.log(0.3)))),
-        "maxIter": float(rng.integers(5, 26)),
-        "subsamplingRate": float(rng.uniform(0.4, 1.0)),
-        "featureFraction": float(rng.uniform(0.2, 1.0)),
-        "maxBins": float(rng.choice([16, 32, 64])),
-        "minInstancesPerNode": float(rng.integers(1, 60)),
-        "minInfoGain": float(rng.choice([0.0, 1e-4, 1e-3])),
-        "minWeightFractionPerNode": float(rng.choice([0.0, 0.01, 0.05])),
-        "impurityVariance": 1.0,
-        "seedOffset": float(rng.integers(0, 1000)),
-    }
-
-
-def tune(train: DataFrame, trials: int = 150, k: int = 5, seed: int = SEED, parallel: int = 8) -> DataFrame:
+# Round counts tried on each boosting run of a search: a run of the longest
+# holds all shorter ones, so they cost no fits of their own.
+ROUNDS_PER_RUN = 10
+# About this many games, drawn by the hash of their ids, are searched on.
+TUNED_ON = 100_000
+
+
+def draw_settings(trials: int, seed: int = SEED) -> list[dict[str, float]]:
+    """``trials`` random tree settings of 11 parameters. Each ten in a row
+    differ in their number of rounds only."""
+    rng = np.random.default_rng(seed)
+    settings: list[dict[str, float]] = []
+    while len(settings) < trials:
+        run = {
+            "maxDepth": float(rng.integers(1, 4)),
+            "stepSize": float(np.exp(rng.uniform(math.log(0.02), math.log(0.3)))),
+            "subsamplingRate": float(rng.uniform(0.4, 1.0)),
+            "featureFraction": float(rng.uniform(0.2, 1.0)),
+            "maxBins": float(rng.choice([16, 32, 64])),
+            "minInstancesPerNode": float(rng.integers(1, 60)),
+            "minInfoGain": float(rng.choice([0.0, 1e-4, 1e-3])),
+            "minWeightFractionPerNode": float(rng.choice([0.0, 0.01, 0.05])),
+            "homeWinWeight": float(rng.uniform(0.8, 1.25)),
+            "seasonGrowth": float(rng.uniform(0.0, 0.2)),
+        }
+        rounds = sorted(rng.choice(np.arange(5, 41), ROUNDS_PER_RUN, replace=False))
+        settings += [{**run, "maxIter": float(n)} for n in rounds]
+    return settings[:trials]
+
+
+def first_rounds(model: GBTClassificationModel, rounds: int) -> GBTClassificationModel:
+    """The model as it stood after ``rounds`` rounds of boosting."""
+    whole = model._java_obj
+    jvm = SparkSession.active().sparkContext._jvm
+    part = jvm.org.apache.spark.ml.classification.GBTClassificationModel(
+        f"{model.uid}_{rounds}", whole.trees()[:rounds], whole.treeWeights()[:rounds]
+    )
+    return GBTClassificationModel(part)
+
+
+def tune(train: DataFrame, trials: int = 150, k: int = 5, seed: int = SEED, most: int = TUNED_ON, parallel: int = 16) -> DataFrame:
     """Random search scored by pooled out-of-fold AUC: one row per trial with
-    ``TRIAL``, ``PARAMS``, ``AUC`` and ``BEST`` (highest AUC, first on ties)."""
+    ``TRIAL``, ``PARAMS``, ``AUC`` and ``BEST`` (highest AUC, first on ties).
+
+    Held-out scores of all trials are written as tables and their AUCs are
+    computed together.
+    """
     spark = train.sparkSession
-    rng = np.random.default_rng(seed)
-    settings = [draw_params(rng) for _ in range(trials)]
-    rows = cut_lineage(labelled(train))
-    folds = splits.stratified_folds(rows, LABEL, k, seed)
-    # Vectors are assembled once; every trial and fold only trains the booster.
-    vectors = fit_input(PipelineModel(stages=prepare_stages()).transform(folds).select("GAME_ID", "FOLD", "features", LABEL))
-
-    def fold(t: int, i: int) -> DataFrame:
-        model = _gbt(settings[t], seed).fit(vectors.where(F.col("FOLD") != i))
-        held = model.transform(vectors.where(F.col("FOLD") == i))
-        return held.select("GAME_ID", vector_to_array("probability")[1].alias("PROB"), LABEL)
-
-    def one(t: int) -> tuple[int, float]:
-        # The folds of a trial are fitted concurrently too: each fit is a
-        # chain of small jobs, so many in flight keep the executors busy.
-        with ThreadPoolExecutor(max_workers=k) as inner:
-            parts = list(inner.map(lambda i: fold(t, i), range(k)))
-        auc = metrics.roc_auc(union_all(parts), "PROB", LABEL).first()["AUC"]
-        return t, float(auc) if auc is not None else float("nan")
+    settings = draw_settings(trials, seed)
+    known = labelled(train)
+    n = max(1, known.count())
+    chosen = known.where(F.pmod(F.xxhash64(F.lit(seed), "GAME_ID"), F.lit(n)) < most)
+    vectors = vectors_of(splits.stratified_folds(chosen, LABEL, k, seed))
+    out = scratch_path(spark, "trial_scores")
+
+    def fold(first: int, i: int) -> str:
+        run = range(first, min(first + ROUNDS_PER_RUN, trials))
+        params = settings[run[-1]]
+        # Many small fits run at a time, so each has few tasks.
+        booster = _gbt(params, seed).fit(dealt(weighted(vectors.where(F.col("FOLD") != i), params), 2))
+        held = vectors.where(F.col("FOLD") == i)
+        for t in run:
+            part = first_rounds(booster, int(settings[t]["maxIter"]))
+            held = part.transform(held, {part.rawPredictionCol: f"_R{t}", part.probabilityCol: f"_P{t}", part.predictionCol: f"_C{t}"})
+        scores = F.array(*[F.struct(F.lit(t).alias("TRIAL"), vector_to_array(f"_P{t}")[1].alias("PROB")) for t in run])
+        path = f"{out}/{first}-{i}"
+        held.select(LABEL, F.inline(scores)).write.parquet(path)
+        return path
 
     with ThreadPoolExecutor(max_workers=parallel) as pool:
-        scores = dict(pool.map(one, range(trials)))
-    table = spark.createDataFrame(
-        [(t, settings[t], scores[t]) for t in range(trials)],
-        T.StructType(
-            [
-                T.StructField("TRIAL", T.IntegerType()),
-                T.StructField("PARAMS", T.MapType(T.StringType(), T.DoubleType())),
-                T.StructField("AUC", T.DoubleType()),
-            ]
-        ),
-    )
-    best = table.agg(F.min_by("TRIAL", F.struct(-F.col("AUC"), F.col("TRIAL"))).alias("_BEST"))
+        fits = [pool.submit(fold, first, i) for first in range(0, trials, ROUNDS_PER_RUN) for i in range(k)]
+        paths = [f.result() for f in fits]
+    scored = spark.read.schema(f"{LABEL} double, TRIAL int, PROB double").parquet(*paths)
+    auc = metrics.roc_auc(scored, "PROB", LABEL, ["TRIAL"]).select("TRIAL", "AUC")
+    drawn = spark.createDataFrame(list(enumerate(settings)), "TRIAL int, PARAMS map<string,double>")
+    table = cut_lineage(drawn.join(auc, "TRIAL", "left"))
+    best = table.agg(F.min_by("TRIAL", F.struct(F.coalesce(-F.col("AUC"), F.lit(1.0)), F.col("TRIAL"))).alias("_BEST"))
     return attach_one_row(table, best).select("TRIAL", "PARAMS", "AUC", (F.col("TRIAL") == F.col("_BEST")).alias("BEST"))
 
 
@@ -306,60 +363,99 @@ def score_games_job(spark: SparkSession, data_dir: str, which: str = "all") -> D
 
 def _calibrated_test(spark: SparkSession, data_dir: str, k: int = 5):
     train, test, fitted = encoded_sets(feature_table(spark, data_dir))
-    base = fit(train)
-    oof, _ = cross_validate(train, k)
-    oof = cut_lineage(oof)
-    test_probs = cut_lineage(probability(base, labelled(test)))
-    return base, fitted, oof, test_probs
+    params = stop_early(vectors_of(train))
+    base = fit(train, params)
+    oof = cut_lineage(cross_validate(train, k, params)[0])
+    return base, fitted, oof, cut_lineage(probability(base, test))
+
+
+def sigmoid_fits(oof: DataFrame, k: int) -> list[tuple[float, float]]:
+    return [calibration.platt_fit(oof.where(F.col("FOLD") == i), "PROB", LABEL) for i in range(k)]
+
 
+def sigmoid_calibrated(probs: DataFrame, fits: list) -> DataFrame:
+    """``probs`` with ``CALIBRATED``, the mean of the folds' Platt scalings."""
+    return probs.withColumn("CALIBRATED", sum(calibration.platt_apply(F.col("PROB"), a, b) for a, b in fits) / len(fits))
 
-def sigmoid_calibrated(oof: DataFrame, test_probs: DataFrame, k: int) -> tuple[DataFrame, list[tuple[float, float]]]:
-    fits = [calibration.platt_fit(oof.where(F.col("FOLD") == i), "PROB", LABEL) for i in range(k)]
-    mean = sum(calibration.platt_apply(F.col("PROB"), a, b) for a, b in fits) / k
-    return test_probs.select("GAME_ID", "PROB", mean.alias("CALIBRATED"), LABEL), fits
 
+def isotonic_fits(oof: DataFrame, k: int) -> list[IsotonicRegressionModel]:
+    return [calibration.isotonic_fit(oof.where(F.col("FOLD") == i), "PROB", LABEL) for i in range(k)]
 
-def isotonic_calibrated(oof: DataFrame, test_probs: DataFrame, k: int) -> DataFrame:
-    out = test_probs
-    for i in range(k):
-        model = calibration.isotonic_fit(oof.where(F.col("FOLD") == i), "PROB", LABEL)
+
+def isotonic_calibrated(probs: DataFrame, fits: list[IsotonicRegressionModel]) -> DataFrame:
+    """``probs`` with ``CALIBRATED``, the mean of the folds' isotonic maps."""
+    out = probs
+    for i, model in enumerate(fits):
         out = model.setFeaturesCol("PROB").setPredictionCol(f"_ISO{i}").transform(out)
-    mean = sum(F.col(f"_ISO{i}") for i in range(k)) / k
-    return out.select("GAME_ID", "PROB", mean.alias("CALIBRATED"), LABEL)
+    return out.select(*probs.columns, (sum(F.col(f"_ISO{i}") for i in range(len(fits))) / len(fits)).alias("CALIBRATED"))
 
 
 def calibrate_sigmoid_job(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Platt scaling fitted on each fold's held-out scores, averaged over folds."""
     _, _, oof, test_probs = _calibrated_test(spark, data_dir, k)
-    cal, _ = sigmoid_calibrated(oof, test_probs, k)
-    return cal.select("GAME_ID", "PROB", "CALIBRATED")
+    return sigmoid_calibrated(test_probs, sigmoid_fits(oof, k)).select("GAME_ID", "PROB", "CALIBRATED")
 
 
 MODEL_ORDER = ["base", "isotonic", "sigmoid"]
 
 
-def select_best_model_job(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Compare base, isotonic and sigmoid test scores by Brier score; save the
-    winner (first on ties) with its metrics and input schema."""
-    base, fitted, oof, test_probs = _calibrated_test(spark, data_dir, k)
-    sig, platt = sigmoid_calibrated(oof, test_probs, k)
-    iso = isotonic_calibrated(oof, test_probs, k)
+def compare_calibrations(probs: DataFrame, sigmoid: list, isotonic: list[IsotonicRegressionModel]) -> DataFrame:
+    """``MODEL, BRIER, LOG_LOSS, AUC_SCORE, SELECTED`` over the games of
+    ``probs`` with a known result; the least Brier score is selected, the first
+    in the order base, isotonic, sigmoid on ties."""
+    known = labelled(probs)
+    score = lambda df, name, column: df.select(F.lit(name).alias("MODEL"), F.col(column).alias("SCORE"), LABEL)
     scored = union_all(
         [
-            test_probs.select("GAME_ID", F.lit("base").alias("MODEL"), F.col("PROB").alias("SCORE"), LABEL),
-            iso.select("GAME_ID", F.lit("isotonic").alias("MODEL"), F.col("CALIBRATED").alias("SCORE"), LABEL),
-            sig.select("GAME_ID", F.lit("sigmoid").alias("MODEL"), F.col("CALIBRATED").alias("SCORE"), LABEL),
+            score(known, "base", "PROB"),
+            score(isotonic_calibrated(known, isotonic), "isotonic", "CALIBRATED"),
+            score(sigmoid_calibrated(known, sigmoid), "sigmoid", "CALIBRATED"),
         ]
     )
     table = metrics.classifier_metrics(scored, "SCORE", LABEL, ["MODEL"]).select("MODEL", "BRIER", "LOG_LOSS", "AUC_SCORE")
     order = F.array_position(F.array(*[F.lit(m) for m in MODEL_ORDER]), F.col("MODEL"))
     best = table.agg(F.min_by("MODEL", F.struct("BRIER", order)).alias("_BEST"))
-    result = cut_lineage(attach_one_row(table, best).select(
+    return cut_lineage(attach_one_row(table, best).select(
         "MODEL", "BRIER", "LOG_LOSS", "AUC_SCORE", (F.col("MODEL") == F.col("_BEST")).alias("SELECTED")
     ))
-    chosen = result.where("SELECTED").select("MODEL", "BRIER", "LOG_LOSS", "AUC_SCORE").first()
-    details = {"selected": chosen.asDict(), "platt": platt if chosen["MODEL"] == "sigmoid" else None}
-    save_model(base, scratch_path(spark, "published_model"), fitted, details)
+
+
+def publish_model(
+    base: PipelineModel, path: str, fitted: DataFrame, selected: str, sigmoid: list, isotonic: list[IsotonicRegressionModel], extra: dict | None = None
+) -> None:
+    """Save the model with the calibration that was selected for it."""
+    details = {**(extra or {}), "selected": selected, "folds": len(isotonic), "platt": sigmoid if selected == "sigmoid" else None}
+    save_model(base, path, fitted, details)
+    if selected == "isotonic":
+        for i, model in enumerate(isotonic):
+            model.write().overwrite().save(f"{path}/isotonic/{i}")
+
+
+def published_probability(spark: SparkSession, path: str, features: DataFrame) -> DataFrame:
+    """``GAME_ID, PROB`` for each row of ``features`` by the model saved with
+    ``publish_model``, calibrated as it was when it was selected."""
+    model, encoding = load_model(spark, path)
+    details = json.loads(spark.read.json(f"{path}/metadata").first()["details"])
+    probs = probability(model, splits.apply_encoding(features, encoding)).select("GAME_ID", "PROB")
+    if details["selected"] == "sigmoid":
+        probs = sigmoid_calibrated(probs, details["platt"])
+    elif details["selected"] == "isotonic":
+        fits = [IsotonicRegressionModel.load(f"{path}/isotonic/{i}") for i in range(details["folds"])]
+        probs = isotonic_calibrated(probs, fits)
+    else:
+        return probs
+    return probs.select("GAME_ID", F.col("CALIBRATED").alias("PROB"))
+
+
+def select_best_model_job(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Compare base, isotonic and sigmoid test scores by Brier score; save the
+    winner (first on ties) with its metrics and input schema."""
+    base, fitted, oof, test_probs = _calibrated_test(spark, data_dir, k)
+    sigmoid, isotonic = sigmoid_fits(oof, k), isotonic_fits(oof, k)
+    result = compare_calibrations(test_probs, sigmoid, isotonic)
+    chosen = result.where("SELECTED").first()
+    figures = {c: chosen[c] for c in ("BRIER", "LOG_LOSS", "AUC_SCORE")}
+    publish_model(base, scratch_path(spark, "published_model"), fitted, chosen["MODEL"], sigmoid, isotonic, {"metrics": figures})
     return result
 
 
@@ -471,12 +567,13 @@ def attribution_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
     for the early against the late half of the test season."""
     train, test, _ = encoded_sets(feature_table(spark, data_dir))
     model, nodes = _model_and_nodes(spark, train)
-    halves = splits.split_at_median_date(test).select("GAME_ID", F.when(F.col("HALF") == "early", "test_early").otherwise("test_late").alias("COHORT"))
+    half = F.when(F.col("HALF") == "early", "test_early").otherwise("test_late")
+    halves = splits.split_at_median_date(test).select("GAME_ID", F.array(F.lit("test"), half).alias("COHORTS"))
+    of_test = shapley_frame(model, test, nodes).join(halves, "GAME_ID")
     cohorts = union_all(
         [
-            shapley_frame(model, train, nodes).withColumn("COHORT", F.lit("train")),
-            shapley_frame(model, test, nodes).withColumn("COHORT", F.lit("test")),
-            shapley_frame(model, test, nodes).join(halves, "GAME_ID"),
+            shapley_frame(model, train, nodes).select("CONTRIBUTIONS", F.lit("train").alias("COHORT")),
+            of_test.select("CONTRIBUTIONS", F.explode("COHORTS").alias("COHORT")),
         ]
     )
     names = input_columns()
@@ -493,41 +590,33 @@ def attribution_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def train_and_publish_model_job(spark: SparkSession, data_dir: str, trials: int = 20, k: int = 5) -> DataFrame:
+def train_and_publish_model_job(spark: SparkSession, data_dir: str, trials: int = 150, k: int = 5) -> DataFrame:
     """Split, encode, tune, cross-validate, evaluate, calibrate and save.
 
-    Returns the evaluation summary with the selected calibration and the
-    tuned AUC as extra rows.
+    Returns the evaluation summary and a row for each calibration with its
+    Brier score; the best of them is saved with the model.
     """
     train, test, fitted = encoded_sets(feature_table(spark, data_dir))
-    tuned = cut_lineage(tune(train, trials, k))
-    best = tuned.where("BEST").first()
+    best = cut_lineage(tune(train, trials, k)).where("BEST").first()
     params = dict(best["PARAMS"])
     model = fit(train, params)
-    oof, _ = cross_validate(train, k, params)
-    oof = cut_lineage(oof)
-    test_probs = cut_lineage(probability(model, labelled(test)))
-    train_probs = probability(model, labelled(train))
-    summary = evaluation_summary(train_probs, test_probs.join(test.select("GAME_ID", "GAME_DATE_EST"), "GAME_ID"), "PROB", LABEL)
-    sig, platt = sigmoid_calibrated(oof, test_probs, k)
-    iso = isotonic_calibrated(oof, test_probs, k)
-    scored = union_all(
-        [
-            test_probs.select(F.lit("base").alias("MODEL"), F.col("PROB").alias("SCORE"), LABEL),
-            iso.select(F.lit("isotonic").alias("MODEL"), F.col("CALIBRATED").alias("SCORE"), LABEL),
-            sig.select(F.lit("sigmoid").alias("MODEL"), F.col("CALIBRATED").alias("SCORE"), LABEL),
-        ]
+    oof = cut_lineage(cross_validate(train, k, params)[0])
+    test_probs = cut_lineage(probability(model, test))
+    dated = labelled(test_probs).join(test.select("GAME_ID", "GAME_DATE_EST"), "GAME_ID")
+    summary = evaluation_summary(probability(model, labelled(train)), dated, "PROB", LABEL)
+    sigmoid, isotonic = sigmoid_fits(oof, k), isotonic_fits(oof, k)
+    compared = compare_calibrations(test_probs, sigmoid, isotonic)
+    selected = compared.where("SELECTED").first()["MODEL"]
+    publish_model(
+        model, scratch_path(spark, "published_model"), fitted, selected, sigmoid, isotonic, {"params": params, "tuned_auc": best["AUC"]}
     )
-    briers = metrics.classifier_metrics(scored, "SCORE", LABEL, ["MODEL"]).select(
+    briers = compared.select(
         F.concat(F.lit("Brier "), F.col("MODEL")).alias("LABEL"),
         F.lit(None).cast("double").alias("ACCURACY"),
-        "AUC_SCORE",
+        F.col("AUC_SCORE").alias("AUC"),
+        F.lit(None).cast("double").alias("THRESHOLD"),
         "BRIER",
+        "SELECTED",
     )
-    save_model(model, scratch_path(spark, "published_model"), fitted, {"params": params, "platt": platt, "tuned_auc": best["AUC"]})
-    return union_all(
-        [
-            summary.withColumn("BRIER", F.lit(None).cast("double")),
-            briers.select("LABEL", "ACCURACY", F.col("AUC_SCORE").alias("AUC"), F.lit(None).cast("double").alias("THRESHOLD"), "BRIER"),
-        ]
-    )
+    none = {"BRIER": F.lit(None).cast("double"), "SELECTED": F.lit(None).cast("boolean")}
+    return union_all([summary.withColumns(none), briers])
