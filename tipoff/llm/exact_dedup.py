@@ -79,12 +79,12 @@ def merge_groups(rows: DataFrame) -> DataFrame:
 
 
 def check_bytes(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """``groups``, after reading the texts of those with several rows: in each,
-    the least and the greatest text are the same. Fails otherwise."""
-    several = groups.where("n > 1").select("digest")
-    texts = docs.select(F.unhex(F.sha2(text_or_empty().cast("binary"), 256)).alias("digest"), text_or_empty().alias("text"))
-    ends = texts.join(several, "digest", "left_semi").groupBy("digest").agg(F.min("text").alias("a"), F.max("text").alias("b"))
-    clash = ends.where("a <> b").count()
+    """``groups``, after comparing the texts of each digest byte by byte. Fails
+    if two differ. Copies are merged before the shuffle, so that a text that
+    fills a third of the rows leaves each task once."""
+    digest = F.unhex(F.sha2(text_or_empty().cast("binary"), 256)).alias("digest")
+    texts = docs.select(digest, text_or_empty().alias("text")).groupBy("digest").agg(F.collect_set("text").alias("texts"))
+    clash = texts.where(F.size("texts") > 1).count()
     if clash:
         raise ValueError(f"{clash} digests stand for more than one text")
     return groups
