@@ -164,6 +164,17 @@ def test_recurring_lines_go_and_others_stay(spark):
     assert got[9] is None and all("press" not in got[i] and "own line" in got[i] for i in range(8))
 
 
+def test_passages_of_different_texts_go_and_near_copies_stay(spark):
+    r = random.Random(4)
+    prose = lambda n: " ".join(f"w{r.randrange(10**6):x}q" for _ in range(n))
+    shared = [prose(7) for _ in range(5)]
+    rows = [(i, "\n".join(r.sample([*shared, *(prose(7) for _ in range(10))], 15))) for i in range(5)]
+    original = "\n".join(prose(12) for _ in range(8))
+    rows += [(i, re.sub(r"\S+", lambda w: w[0] if r.random() > 0.04 else "changed", original)) for i in range(5, 15)]
+    got = {x["doc_id"]: x for x in line_dedup.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(got[i]["text"] == "\n".join(x for x in text.split("\n") if x not in shared) for i, text in rows)
+
+
 def test_page_text_uses_marks_then_differences(spark):
     frame = "<div>Site name</div><div>{}</div><div>All rights</div>"
     pages = [(1, "http://h/a/1", frame.format("first &amp; best<br>text")), (2, "http://h/a/2", frame.format("second")),
