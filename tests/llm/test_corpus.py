@@ -175,6 +175,14 @@ def test_passages_of_different_texts_go_and_near_copies_stay(spark):
     assert all(got[i]["text"] == "\n".join(x for x in text.split("\n") if x not in shared) for i, text in rows)
 
 
+def test_long_lines_need_fewer_texts(spark):
+    own = [" ".join(f"{name}{chr(97 + k)}" for k in range(26)) for name in ("red", "blue", "green", "grey")]
+    long, short = " ".join(f"long{chr(97 + k)}" for k in range(20)), "See below."
+    rows = [(i, f"{text}\n{short}" + (f"\n{long}" if i < 2 else "")) for i, text in enumerate(own)]
+    got = {r["doc_id"]: r["text"] for r in line_dedup.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: f"{text}\n{short}" for i, text in enumerate(own)}
+
+
 def test_page_text_uses_marks_then_differences(spark):
     frame = "<div>Site name</div><div>{}</div><div>All rights</div>"
     pages = [(1, "http://h/a/1", frame.format("first &amp; best<br>text")), (2, "http://h/a/2", frame.format("second")),
