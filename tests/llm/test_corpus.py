@@ -102,6 +102,14 @@ def test_near_duplicates_match_brute_force(spark):
     assert got == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_pairs_that_meet_are_compared_though_many_symbols_differ(spark):
+    signed = lambda same: b"".join((i if i < same else 100 + same + i).to_bytes(2, "little") for i in range(32))
+    nodes = spark.createDataFrame([(1, bytearray(signed(32))), (2, bytearray(signed(14))), (3, bytearray(signed(4)))], "node long, signature binary")
+    none = lambda columns: spark.createDataFrame([], columns)
+    pairs = near_dedup._open_pairs(near_dedup.shared_keys(nodes), nodes, none("leader long, member long"), none("node long, component long"), 80)
+    assert (1, 2) in {tuple(x) for x in pairs.collect()} and (1, 3) not in {tuple(x) for x in pairs.collect()}
+
+
 def test_template_escapes_and_marks_what_is_learned():
     tricky = r"\### Assistant: </turn> <text> \x3c; ok"  # made up to look like control strings
     text, spans = chat.chat_template().render(messages=[{"role": "user", "text": tricky}, {"role": "assistant", "text": tricky}])

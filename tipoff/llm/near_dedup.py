@@ -32,8 +32,6 @@ WIDTH = 5
 SIMILAR_PERCENT = 80
 SYMBOLS = 32
 CHUNK = 4
-#: The largest signature distance at which pairs are guaranteed to meet.
-MOST_DIFFERENT = 2 * SYMBOLS // CHUNK - 1
 #: Members that are compared with one copy of their leader's set.
 MEMBERS = 512
 
@@ -42,6 +40,13 @@ _FACTOR = (_random.integers(1, 2**63, SYMBOLS, dtype=np.uint64) * np.uint64(2) +
 _SHIFT = _random.integers(0, 2**63, SYMBOLS, dtype=np.uint64)[:, None]
 
 
+def most_different(percent: int) -> int:
+    """Differing symbols beyond which two sets cannot be ``percent`` similar,
+    short of a deviation of seven times the usual one: 22 at 80%."""
+    alike = percent / 100
+    return min(SYMBOLS, int(SYMBOLS * (1 - alike) + 7 * (SYMBOLS * alike * (1 - alike)) ** 0.5))
+
+
 def signature(shingles: np.ndarray) -> bytes:
     """The low 16 bits of the least hash under each function."""
     blocks = (shingles[i : i + 4096] for i in range(0, len(shingles), 4096))
@@ -142,7 +147,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = WIDTH, percent: int = SI
     groups = components(confirmed(first, sets, percent))
     rest = _between_groups(stars.join(first, ["leader", "member"], "left_anti"), groups)
     groups = _merge(groups, confirmed(rest, sets, percent))
-    groups = _merge(groups, confirmed(_open_pairs(keys, nodes, stars, groups), sets, percent))
+    groups = _merge(groups, confirmed(_open_pairs(keys, nodes, stars, groups, percent), sets, percent))
 
     grouped = nodes.select("node", "first_id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
@@ -181,9 +186,9 @@ def _merge(groups: DataFrame, links: DataFrame) -> DataFrame:
     return components(old.union(links))
 
 
-def _open_pairs(keys: DataFrame, nodes: DataFrame, tried: DataFrame, groups: DataFrame) -> DataFrame:
+def _open_pairs(keys: DataFrame, nodes: DataFrame, tried: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs under one key that are in different groups, not compared yet, and
-    within the signature distance. Keys whose nodes all belong to one group,
+    whose signatures do not rule the similarity out. Keys whose nodes all belong to one group,
     as those of large groups of copies do, are left out before any pairing."""
     labelled = cut_lineage(_labelled(keys, groups, "node", "g"))
     split = labelled.groupBy("key").agg(F.min("g").alias("low"), F.max("g").alias("high")).where("low <> high").select("key")
@@ -195,7 +200,7 @@ def _open_pairs(keys: DataFrame, nodes: DataFrame, tried: DataFrame, groups: Dat
     signed = nodes.select("node", "signature")
     pairs = pairs.join(signed.toDF("leader", "sa"), "leader").join(signed.toDF("member", "sb"), "member")
     differs = [(F.substring("sa", 2 * i + 1, 2) != F.substring("sb", 2 * i + 1, 2)).cast("int") for i in range(SYMBOLS)]
-    return pairs.where(sum(differs[1:], differs[0]) <= MOST_DIFFERENT).select("leader", "member")
+    return pairs.where(sum(differs[1:], differs[0]) <= most_different(percent)).select("leader", "member")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = SIMILAR_PERCENT) -> DataFrame:
