@@ -165,6 +165,17 @@ def test_repeated_words_match_brute_force(spark):
         assert (row["n_words"], row["n_repeat_words"]) == (len(words), len(covered))
 
 
+def test_limits_do_not_jump_when_a_group_grows(spark):
+    def high(rows):
+        measured = spark.range(1000 + rows).select(
+            F.lit(50).alias("n_words"), F.lit("en").alias("lang"), F.when(F.col("id") < rows, "a").otherwise("b").alias("source"),
+            *[F.when(F.col("id") < rows, 5.0).otherwise(9.0).alias(m) for m in quality.MEASURES],
+        )
+        return quality.limits(measured).where("group_source = 'a'").first()["word_length_range"]["high"]
+
+    assert abs(high(99) - high(100)) < 0.1
+
+
 def test_recurring_lines_go_and_others_stay(spark):
     rows = [(i, f"own line {'abcdefghij'[i]} of this text\nprinted on day {i} by the same old press\n") for i in range(8)]
     docs = spark.createDataFrame(rows + [(9, None)], "doc_id long, text string")

@@ -30,9 +30,10 @@ MEASURES = {
 }
 #: A limit lies this many interquartile ranges outside the quartiles.
 REACH = 4.0
-#: Rows that a group needs for limits of its own; smaller groups use those of
-#: their language, and smaller languages those of all documents.
-LEAST_GROUP = 100
+#: Rows with which a group's own quartiles count as much as those of its
+#: language, and a language's as much as those of all documents. The weight
+#: grows smoothly with the rows, so no limit jumps when a group grows.
+EVEN_ROWS = 100
 
 
 def repeated_words(tokens: Column, window: int = WINDOW) -> Column:
@@ -97,11 +98,12 @@ def measure(docs: DataFrame) -> DataFrame:
     )
 
 
-def limits(measured: DataFrame, reach: float = REACH, least_group: int = LEAST_GROUP) -> DataFrame:
+def limits(measured: DataFrame, reach: float = REACH, even_rows: int = EVEN_ROWS) -> DataFrame:
     """``lang, source`` and for each measure the range in which it is usual.
 
     The sketches of single groups are merged into those of their language and
-    of the whole corpus, which stand in for groups with few rows.
+    of the whole corpus, whose quartiles are blended with those of the group,
+    the more so the fewer rows it has.
     """
     sketch = measured.where("n_words > 0").groupBy("lang", "source").agg(
         F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES]
@@ -113,13 +115,20 @@ def limits(measured: DataFrame, reach: float = REACH, least_group: int = LEAST_G
     pack = lambda df, name: df.select(*[c for c in df.columns if c.startswith("of_")], F.struct("n", *MEASURES).alias(name))
     wide = sketch.select("lang", "source", F.struct("n", *MEASURES).alias("own"))
     wide = wide.join(pack(by_lang, "near"), F.col("lang").eqNullSafe(F.col("of_lang"))).crossJoin(F.broadcast(pack(overall, "far")))
-    best = F.when(F.col("own.n") >= least_group, F.col("own")).when(F.col("near.n") >= least_group, F.col("near")).otherwise(F.col("far"))
-    wide = wide.select("lang", "source", best.alias("s"))
+
+    def quartile(m: str, q: float) -> Column:
+        value = lambda part: F.kll_sketch_get_quantile_double(F.col(f"{part}.{m}"), F.lit(q))
+        blend = lambda part, wider: (F.col(f"{part}.n") * value(part) + even_rows * wider) / (F.col(f"{part}.n") + even_rows)
+        return blend("own", blend("near", value("far")))
+
+    # Computed once per group, since each limit needs both quartiles.
+    quartiles = [F.struct(quartile(m, 0.25).alias("q1"), quartile(m, 0.75).alias("q3")).alias(m) for m in MEASURES]
+    wide = wide.select("lang", "source", *quartiles)
 
     def usual(m: str) -> Column:
-        quartile = lambda q: F.kll_sketch_get_quantile_double(F.col(f"s.{m}"), F.lit(q))
-        distance = F.greatest(reach * (quartile(0.75) - quartile(0.25)), F.lit(MEASURES[m]))
-        return F.struct((quartile(0.25) - distance).alias("low"), (quartile(0.75) + distance).alias("high")).alias(f"{m}_range")
+        q1, q3 = F.col(f"{m}.q1"), F.col(f"{m}.q3")
+        distance = F.greatest(reach * (q3 - q1), F.lit(MEASURES[m]))
+        return F.struct((q1 - distance).alias("low"), (q3 + distance).alias("high")).alias(f"{m}_range")
 
     return wide.select(F.col("lang").alias("group_lang"), F.col("source").alias("group_source"), *[usual(m) for m in MEASURES])
 
