@@ -28,9 +28,8 @@ from pyspark import cloudpickle
 
 from tipoff.functions import scalars as S
 from tipoff.functions import treeshap
-from tipoff.operators import calibration, metrics, splits
+from tipoff.operators import boosters, calibration, metrics, splits
 from tipoff.operators.util import attach_one_row, union_all
-from tipoff.plans.evaluation import evaluation_summary
 from tipoff.plans.features import model_input_columns
 from tipoff.plans.games import build_features_job
 from tipoff.session import cut_lineage, scratch_path
@@ -145,19 +144,15 @@ def vectors_of(rows: DataFrame) -> DataFrame:
     return cut_lineage(PipelineModel(stages=prepare_stages()).transform(rows).select(*kept))
 
 
-def stop_early(vectors: DataFrame, params: dict[str, float] | None = None, seed: int = SEED) -> dict[str, float]:
-    """``params`` with as many rounds as predict the latest season of
-    ``vectors`` best when learned from the seasons before it. A single season
-    leaves the number as it is."""
-    params = dict(params or {})
-    known = labelled(vectors)
-    last = known.agg(F.max("SEASON_CODE")).first()[0]
-    earlier = known.where(F.col("SEASON_CODE") < F.lit(last))
-    if earlier.isEmpty():
-        return params
-    booster = _gbt(params, seed).fit(dealt(weighted(earlier, params)))
-    losses = booster.evaluateEachIteration(weighted(known.where(F.col("SEASON_CODE") == last)))
-    return {**params, "maxIter": float(1 + int(np.argmin(losses)))}
+def stop_early(vectors: DataFrame, params: dict[str, float] | None = None, k: int = 5, seed: int = SEED) -> dict[str, float]:
+    """``params`` with the number of rounds after which boosting stops
+    improving on held-out games: the median of ``k`` folds. Without games of
+    both results to hold out the number stays as it is."""
+    params = {**GBT_DEFAULTS, **(params or {})}
+    folds = splits.stratified_folds(labelled(vectors), LABEL, k, seed)
+    grown = cut_lineage(boosters.rounds_until_stop(folds, LABEL, k, params, seed))
+    middle = boosters.best_round(grown).agg(F.median("BEST_ROUND")).first()[0]
+    return params if middle is None else {**params, "maxIter": float(round(middle))}
 
 
 def probability(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -166,13 +161,16 @@ def probability(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return out.select("GAME_ID", vector_to_array("probability")[1].alias("PROB"), *[c for c in (LABEL,) if c in rows.columns])
 
 
-def fit(train: DataFrame, params: dict[str, float] | None = None, seed: int = SEED) -> PipelineModel:
-    """The model of the games of ``train`` with a known result. Without
-    ``params`` the defaults hold, and the number of rounds is found first."""
-    vectors = vectors_of(train)
+def fit_vectors(vectors: DataFrame, params: dict[str, float] | None = None, seed: int = SEED) -> GBTClassificationModel:
+    """The boosted trees of the games of ``vectors`` with a known result.
+    Without ``params`` the defaults hold, and the number of rounds is found first."""
     params = stop_early(vectors, seed=seed) if params is None else params
-    booster = _gbt(params, seed).fit(dealt(weighted(labelled(vectors), params)))
-    return PipelineModel(stages=[*prepare_stages(), booster])
+    return _gbt(params, seed).fit(dealt(weighted(labelled(vectors), params)))
+
+
+def fit(train: DataFrame, params: dict[str, float] | None = None, seed: int = SEED) -> PipelineModel:
+    """As :func:`fit_vectors`, from feature rows: a pipeline that prepares them too."""
+    return PipelineModel(stages=[*prepare_stages(), fit_vectors(vectors_of(train), params, seed)])
 
 
 def save_model(model: PipelineModel, path: str, fitted: DataFrame, extra: dict | None = None) -> None:
@@ -257,24 +255,17 @@ def fold_ensemble_scores_job(spark: SparkSession, data_dir: str, k: int = 5) ->
     return probs.select("GAME_ID", "PROB", "THRESHOLD", (F.col("PROB") > F.col("THRESHOLD")).cast("int").alias("PREDICTION"))
 
 
-# Round counts tried on each boosting run of a search: a run of the longest
-# holds all shorter ones, so they cost no fits of their own.
-ROUNDS_PER_RUN = 10
-# About this many games, drawn by the hash of their ids, are searched on.
-TUNED_ON = 100_000
-
-
 def draw_settings(trials: int, seed: int = SEED) -> list[dict[str, float]]:
-    """``trials`` random tree settings of 11 parameters. Each ten in a row
-    differ in their number of rounds only."""
+    """``trials`` random tree settings of 11 parameters, each drawn on its own."""
     rng = np.random.default_rng(seed)
-    settings: list[dict[str, float]] = []
-    while len(settings) < trials:
-        run = {
+    return [
+        {
             "maxDepth": float(rng.integers(1, 4)),
             "stepSize": float(np.exp(rng.uniform(math.log(0.02), math.log(0.3)))),
-            "subsamplingRate": float(rng.uniform(0.4, 1.0)),
-            "featureFraction": float(rng.uniform(0.2, 1.0)),
+            "maxIter": float(round(np.exp(rng.uniform(math.log(10), math.log(150))))),
+            "subsamplingRate": float(rng.uniform(0.4, 0.9)),
+            # The many rolling means resemble each other: trees need few of them at a time.
+            "featureFraction": float(rng.uniform(0.05, 0.6)),
             "maxBins": float(rng.choice([16, 32, 64])),
             "minInstancesPerNode": float(rng.integers(1, 60)),
             "minInfoGain": float(rng.choice([0.0, 1e-4, 1e-3])),
@@ -282,69 +273,70 @@ def draw_settings(trials: int, seed: int = SEED) -> list[dict[str, float]]:
             "homeWinWeight": float(rng.uniform(0.8, 1.25)),
             "seasonGrowth": float(rng.uniform(0.0, 0.2)),
         }
-        rounds = sorted(rng.choice(np.arange(5, 41), ROUNDS_PER_RUN, replace=False))
-        settings += [{**run, "maxIter": float(n)} for n in rounds]
-    return settings[:trials]
+        for _ in range(trials)
+    ]
 
 
-def first_rounds(model: GBTClassificationModel, rounds: int) -> GBTClassificationModel:
-    """The model as it stood after ``rounds`` rounds of boosting."""
-    whole = model._java_obj
-    jvm = SparkSession.active().sparkContext._jvm
-    part = jvm.org.apache.spark.ml.classification.GBTClassificationModel(
-        f"{model.uid}_{rounds}", whole.trees()[:rounds], whole.treeWeights()[:rounds]
+def search(vectors: DataFrame, trials: int, k: int, seed: int, most: int, ordered: bool = False) -> DataFrame:
+    """One row per trial with ``TRIAL, PARAMS, SCORED, AUC`` and ``BEST``: the
+    highest AUC, the first trial on ties. Each trial is a task, see
+    ``operators.boosters``."""
+    settings = draw_settings(trials, seed)
+    drawn = vectors.sparkSession.createDataFrame(list(enumerate(settings)), "TRIAL int, PARAMS map<string,double>")
+    aucs = cut_lineage(boosters.trial_aucs(vectors, LABEL, settings, k, seed, most, ordered))
+    best = aucs.agg(F.min_by("TRIAL", F.struct(F.coalesce(-F.col("AUC"), F.lit(1.0)), F.col("TRIAL"))).alias("_BEST"))
+    return attach_one_row(drawn.join(aucs, "TRIAL"), best).select(
+        "TRIAL", "PARAMS", "SCORED", "AUC", (F.col("TRIAL") == F.col("_BEST")).alias("BEST")
     )
-    return GBTClassificationModel(part)
 
 
-def tune(train: DataFrame, trials: int = 150, k: int = 5, seed: int = SEED, most: int = TUNED_ON, parallel: int = 16) -> DataFrame:
-    """Random search scored by pooled out-of-fold AUC: one row per trial with
-    ``TRIAL``, ``PARAMS``, ``AUC`` and ``BEST`` (highest AUC, first on ties).
+def tune(train: DataFrame, trials: int = 150, k: int = 5, seed: int = SEED, most: int = boosters.LEARNED_ON) -> DataFrame:
+    """Random search scored by the pooled AUC of stratified folds, see :func:`search`."""
+    return search(vectors_of(splits.stratified_folds(labelled(train), LABEL, k, seed)), trials, k, seed, most)
 
-    Held-out scores of all trials are written as tables and their AUCs are
-    computed together.
-    """
-    spark = train.sparkSession
-    settings = draw_settings(trials, seed)
-    known = labelled(train)
-    n = max(1, known.count())
-    chosen = known.where(F.pmod(F.xxhash64(F.lit(seed), "GAME_ID"), F.lit(n)) < most)
-    vectors = vectors_of(splits.stratified_folds(chosen, LABEL, k, seed))
-    out = scratch_path(spark, "trial_scores")
-
-    def fold(first: int, i: int) -> str:
-        run = range(first, min(first + ROUNDS_PER_RUN, trials))
-        params = settings[run[-1]]
-        # Many small fits run at a time, so each has few tasks.
-        booster = _gbt(params, seed).fit(dealt(weighted(vectors.where(F.col("FOLD") != i), params), 2))
-        held = vectors.where(F.col("FOLD") == i)
-        for t in run:
-            part = first_rounds(booster, int(settings[t]["maxIter"]))
-            held = part.transform(held, {part.rawPredictionCol: f"_R{t}", part.probabilityCol: f"_P{t}", part.predictionCol: f"_C{t}"})
-        scores = F.array(*[F.struct(F.lit(t).alias("TRIAL"), vector_to_array(f"_P{t}")[1].alias("PROB")) for t in run])
-        path = f"{out}/{first}-{i}"
-        held.select(LABEL, F.inline(scores)).write.parquet(path)
-        return path
-
-    with ThreadPoolExecutor(max_workers=parallel) as pool:
-        fits = [pool.submit(fold, first, i) for first in range(0, trials, ROUNDS_PER_RUN) for i in range(k)]
-        paths = [f.result() for f in fits]
-    scored = spark.read.schema(f"{LABEL} double, TRIAL int, PROB double").parquet(*paths)
-    auc = metrics.roc_auc(scored, "PROB", LABEL, ["TRIAL"]).select("TRIAL", "AUC")
-    drawn = spark.createDataFrame(list(enumerate(settings)), "TRIAL int, PARAMS map<string,double>")
-    table = cut_lineage(drawn.join(auc, "TRIAL", "left"))
-    best = table.agg(F.min_by("TRIAL", F.struct(F.coalesce(-F.col("AUC"), F.lit(1.0)), F.col("TRIAL"))).alias("_BEST"))
-    return attach_one_row(table, best).select("TRIAL", "PARAMS", "AUC", (F.col("TRIAL") == F.col("_BEST")).alias("BEST"))
+
+def tune_in_time(train: DataFrame, trials: int = 150, k: int = 5, seed: int = SEED, most: int = boosters.LEARNED_ON) -> DataFrame:
+    """Random search scored on games later than those learned from: each of
+    the last ``k`` blocks in time order by a model of all earlier games. The
+    earliest games are in no block and never scored."""
+    tested = splits.time_series_folds(train.select("GAME_DATE_EST", "GAME_ID"), k).where("ROLE = 'test'").select("GAME_ID", "FOLD")
+    folds = train.join(tested, "GAME_ID", "left").fillna(-1, ["FOLD"])
+    return search(vectors_of(folds), trials, k, seed, most, ordered=True)
+
+
+def save_winner(table: DataFrame, name: str) -> None:
+    table.where("BEST").select("PARAMS", "AUC").coalesce(1).write.json(scratch_path(table.sparkSession, name))
 
 
 def tune_classifier_job(spark: SparkSession, data_dir: str, trials: int = 150, seed: int = SEED) -> DataFrame:
     """Random search over tree settings; the winning parameters are saved."""
     train, _, _ = encoded_sets(feature_table(spark, data_dir))
-    table = cut_lineage(tune(train, trials, seed=seed))
-    table.where("BEST").select("PARAMS", "AUC").coalesce(1).write.mode("overwrite").json(scratch_path(spark, "tuned_params"))
+    table = tune(train, trials, seed=seed)
+    save_winner(table, "tuned_params")
+    return table.drop("SCORED")
+
+
+def tune_time_ordered_job(spark: SparkSession, data_dir: str, trials: int = 150, seed: int = SEED) -> DataFrame:
+    """Random search judged on later games only; the winning parameters are saved."""
+    train, _, _ = encoded_sets(feature_table(spark, data_dir))
+    table = tune_in_time(train, trials, seed=seed)
+    save_winner(table, "tuned_params_in_time")
     return table
 
 
+def early_stopping_job(spark: SparkSession, data_dir: str, k: int = 5, rounds: int = boosters.ROUNDS, patience: int = boosters.PATIENCE) -> DataFrame:
+    """The held-out AUC of each fold after every round of boosting, up to
+    ``patience`` rounds past its best; each fold's model as it stood at its
+    best round is saved."""
+    train, _, _ = encoded_sets(feature_table(spark, data_dir))
+    vectors = vectors_of(splits.stratified_folds(train.where("TARGET is not null"), "TARGET", k, SEED))
+    grown = cut_lineage(boosters.rounds_until_stop(vectors, LABEL, k, GBT_DEFAULTS, SEED, rounds=rounds, patience=patience))
+    marked = grown.join(F.broadcast(boosters.best_round(grown)), "FOLD")
+    kept = marked.where(F.col("ROUND") <= F.col("BEST_ROUND")).drop("BEST_ROUND", "VALID_AUC")
+    kept.write.partitionBy("FOLD").parquet(scratch_path(spark, "fold_models"))
+    return marked.select("FOLD", "ROUND", "VALID_AUC", (F.col("ROUND") == F.col("BEST_ROUND")).alias("BEST"))
+
+
 def score_games_job(spark: SparkSession, data_dir: str, which: str = "all") -> DataFrame:
     """Home-win probabilities from a saved model for pending, completed or all games."""
     features = feature_table(spark, data_dir)
@@ -588,35 +580,3 @@ def attribution_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("test_early").alias("TEST_EARLY"),
         F.col("test_late").alias("TEST_LATE"),
     )
-
-
-def train_and_publish_model_job(spark: SparkSession, data_dir: str, trials: int = 150, k: int = 5) -> DataFrame:
-    """Split, encode, tune, cross-validate, evaluate, calibrate and save.
-
-    Returns the evaluation summary and a row for each calibration with its
-    Brier score; the best of them is saved with the model.
-    """
-    train, test, fitted = encoded_sets(feature_table(spark, data_dir))
-    best = cut_lineage(tune(train, trials, k)).where("BEST").first()
-    params = dict(best["PARAMS"])
-    model = fit(train, params)
-    oof = cut_lineage(cross_validate(train, k, params)[0])
-    test_probs = cut_lineage(probability(model, test))
-    dated = labelled(test_probs).join(test.select("GAME_ID", "GAME_DATE_EST"), "GAME_ID")
-    summary = evaluation_summary(probability(model, labelled(train)), dated, "PROB", LABEL)
-    sigmoid, isotonic = sigmoid_fits(oof, k), isotonic_fits(oof, k)
-    compared = compare_calibrations(test_probs, sigmoid, isotonic)
-    selected = compared.where("SELECTED").first()["MODEL"]
-    publish_model(
-        model, scratch_path(spark, "published_model"), fitted, selected, sigmoid, isotonic, {"params": params, "tuned_auc": best["AUC"]}
-    )
-    briers = compared.select(
-        F.concat(F.lit("Brier "), F.col("MODEL")).alias("LABEL"),
-        F.lit(None).cast("double").alias("ACCURACY"),
-        F.col("AUC_SCORE").alias("AUC"),
-        F.lit(None).cast("double").alias("THRESHOLD"),
-        "BRIER",
-        "SELECTED",
-    )
-    none = {"BRIER": F.lit(None).cast("double"), "SELECTED": F.lit(None).cast("boolean")}
-    return union_all([summary.withColumns(none), briers])

@@ -3,6 +3,7 @@ where jobs write intermediate tables and checkpoints."""
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -62,6 +63,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/tipoff/{name}-{uuid.uuid4().hex}"
 
 
+def source_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The path under the shared folder that belongs to ``name`` and the tables
+    in ``data_dir``: the same on every run, another one for other tables."""
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_root(spark)}/tipoff/{name}/source={source}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared folder and return the
     table read back, so later stages (and executors replacing lost ones)

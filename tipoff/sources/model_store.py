@@ -1,0 +1,35 @@
+"""Published models by name: where each version was saved and which is current.
+
+Publishing appends one row to the name's list, so jobs that load the current
+model never see a half-written one and earlier versions stay readable.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tipoff.session import path_exists, source_path
+
+COLUMNS = "MODEL_PATH string, PUBLISHED_AT timestamp"
+
+
+def _list_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    return source_path(spark, data_dir, f"models/{name}")
+
+
+def publish(spark: SparkSession, data_dir: str, name: str, path: str) -> None:
+    """Make the model saved at ``path`` the current one for ``name`` and the tables in ``data_dir``."""
+    row = spark.createDataFrame([(path,)], "MODEL_PATH string").withColumn("PUBLISHED_AT", F.current_timestamp())
+    row.coalesce(1).write.mode("append").parquet(_list_path(spark, data_dir, name))
+
+
+def versions(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``MODEL_PATH, PUBLISHED_AT`` of every version published under ``name``."""
+    path = _list_path(spark, data_dir, name)
+    return spark.read.schema(COLUMNS).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], COLUMNS)
+
+
+def current(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """The path of the latest version, or None if none was published."""
+    return versions(spark, data_dir, name).agg(F.max_by("MODEL_PATH", F.struct("PUBLISHED_AT", "MODEL_PATH"))).first()[0]
