@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tipoff import spec
@@ -46,13 +46,18 @@ def catch_up_results(history: DataFrame, new_games: DataFrame, as_of: str | dt.d
     raise ValueError(f"unknown mode {mode!r}")
 
 
-def upsert_results(history: DataFrame, new_games: DataFrame) -> DataFrame:
+def result_quality(final: Column) -> Column:
+    """1 for a final status and 1 for any points."""
+    points = (F.col("PTS_home") > 0) | (F.col("PTS_away") > 0)
+    return F.coalesce(final.cast("int"), F.lit(0)) + F.when(points, 1).otherwise(0)
+
+
+def upsert_results(history: DataFrame, new_games: DataFrame | None = None) -> DataFrame:
     """History without its pending rows, plus the new rows, one row per game:
     the highest quality, then the latest date, then the latest arrival.
 
-    Quality counts 1 for a final status (new rows are final) and 1 for any
-    points.  History rows arrive in ``LOADED_AT`` and file order; new rows
-    arrive after them in fetch order.
+    New rows are final.  History rows arrive in ``LOADED_AT`` and file order;
+    new rows arrive after them in fetch order.
     """
     hist = history.where(~S.is_pending("PTS_home"))
     hist_pos = [F.col(c) for c in ("_FILE", "_ROW") if c in history.columns]
@@ -63,6 +68,8 @@ def upsert_results(history: DataFrame, new_games: DataFrame) -> DataFrame:
         F.col("LOADED_AT").alias("_AT"),
         (F.struct(*hist_pos) if hist_pos else F.struct(F.lit(0).alias("col1"))).alias("_POS"),
     )
+    if new_games is None:
+        new_games = history.limit(0).drop("LOADED_AT")
     new_pos = (
         F.struct(F.lit("").alias("_FILE"), F.lit(0).cast("long").alias("_ROW"))
         if hist_pos
@@ -76,10 +83,7 @@ def upsert_results(history: DataFrame, new_games: DataFrame) -> DataFrame:
         new_pos.alias("_POS"),
     )
     both = old.unionByName(new)
-    quality = F.coalesce(F.col("_FINAL").cast("int"), F.lit(0)) + F.when(
-        (F.col("PTS_home") > 0) | (F.col("PTS_away") > 0), 1
-    ).otherwise(0)
-    ranked = both.withColumn("_Q", quality)
+    ranked = both.withColumn("_Q", result_quality(F.col("_FINAL")))
     order = ["_Q", "GAME_DATE_EST", "_BATCH", "_AT", "_POS"] + [c for c in HISTORY_COLUMNS if c != "GAME_ID"]
     best = keep_one(ranked, ["GAME_ID"], order, keep="last")
     return best.select(*HISTORY_COLUMNS)
