@@ -105,9 +105,30 @@ def test_near_duplicates_match_brute_force(spark):
 def test_pairs_that_meet_are_compared_though_many_symbols_differ(spark):
     signed = lambda same: b"".join((i if i < same else 100 + same + i).to_bytes(2, "little") for i in range(32))
     nodes = spark.createDataFrame([(1, bytearray(signed(32))), (2, bytearray(signed(14))), (3, bytearray(signed(4)))], "node long, signature binary")
-    none = lambda columns: spark.createDataFrame([], columns)
-    pairs = near_dedup._open_pairs(near_dedup.shared_keys(nodes), nodes, none("leader long, member long"), none("node long, component long"), 80)
-    assert (1, 2) in {tuple(x) for x in pairs.collect()} and (1, 3) not in {tuple(x) for x in pairs.collect()}
+    pairs = spark.createDataFrame([(1, 2), (1, 3)], "leader long, member long")
+    assert [tuple(x) for x in near_dedup._plausible(pairs, nodes, 80).collect()] == [(1, 2)]
+
+
+@pytest.mark.parametrize("block", [300, 500_000])
+def test_many_edits_of_one_text_match_brute_force(spark, block, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK", block)
+    r = random.Random(8)
+    base = [f"t{i}" for i in range(120)]
+    rows = []
+    for i in range(90):
+        words = base[: r.choice([100, 120])]
+        for at in r.sample(range(len(words)), r.choice([1, 3, 5, 9])):
+            words = [*words[:at], f"own{i}-{at}", *words[at + 1 :]]
+        rows.append((i, " ".join(words)))
+    sets, group = [shingles(t, 4) for _, t in rows], list(range(len(rows)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 80 * len(a | b):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert 2 < len(set(group)) < len(rows)
+    got = near_dedup.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), 4).collect()
+    assert {x["doc_id"]: x["component_id"] for x in got} == dict(enumerate(group))
 
 
 def test_template_escapes_and_marks_what_is_learned():

@@ -10,8 +10,12 @@ about once in 6,000 pairs, and nearly all of those meet as well.
 
 Links are confirmed on full shingle sets. Equal sets are one node from the
 start. Within a key not all pairs are tried: nodes are first compared with one
-leader, then with the leaders of all their keys, and only pairs that no chain
-of links connects by then are compared one by one.
+leader, then with the leaders of all their keys. Nodes of keys that still hold
+several groups must also share a rare shingle: if each set is sorted by how
+rare its shingles are, two sets that are 80% similar always share one of the
+first 20%. Families of nodes that meet there, such as thousands of different
+edits of one text, are compared in blocks: a task gets the sets of two blocks
+and returns only the links that join groups, never all pairs.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +37,10 @@ WIDTH = 5
 SIMILAR_PERCENT = 80
 SYMBOLS = 32
 CHUNK = 4
+#: Counters of how often shingles occur, four bytes each, whatever the corpus.
+COUNTERS = 1 << 20
+#: Shingles of a block of a family, eight bytes each.
+BLOCK = 500_000
 #: Members that are compared with one copy of their leader's set.
 MEMBERS = 512
 
@@ -142,12 +151,13 @@ def near_duplicate_groups(docs: DataFrame, width: int = WIDTH, percent: int = SI
     sets = cut_lineage(texts.select("node", "text").mapInArrow(_sets(width), "node long, shingles binary"))
 
     leads = keys.groupBy("key").agg(F.min("node").alias("leader"))
-    stars = cut_lineage(keys.join(leads, "key").where("node <> leader").select("leader", F.col("node").alias("member")).distinct())
+    stars = keys.join(leads, "key").where("node <> leader").select("leader", F.col("node").alias("member")).distinct()
+    stars = cut_lineage(_plausible(stars, nodes, percent))
     first = stars.groupBy("member").agg(F.min("leader").alias("leader")).select("leader", "member")
     groups = components(confirmed(first, sets, percent))
     rest = _between_groups(stars.join(first, ["leader", "member"], "left_anti"), groups)
     groups = _merge(groups, confirmed(rest, sets, percent))
-    groups = _merge(groups, confirmed(_open_pairs(keys, nodes, stars, groups, percent), sets, percent))
+    groups = _merge(groups, _family_links(_families(keys, sets, groups, percent), percent))
 
     grouped = nodes.select("node", "first_id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
@@ -186,21 +196,109 @@ def _merge(groups: DataFrame, links: DataFrame) -> DataFrame:
     return components(old.union(links))
 
 
-def _open_pairs(keys: DataFrame, nodes: DataFrame, tried: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs under one key that are in different groups, not compared yet, and
-    whose signatures do not rule the similarity out. Keys whose nodes all belong to one group,
-    as those of large groups of copies do, are left out before any pairing."""
-    labelled = cut_lineage(_labelled(keys, groups, "node", "g"))
-    split = labelled.groupBy("key").agg(F.min("g").alias("low"), F.max("g").alias("high")).where("low <> high").select("key")
-    open_keys = cut_lineage(labelled.join(split, "key"))
-    a = open_keys.select("key", F.col("node").alias("leader"), F.col("g").alias("ga"))
-    b = open_keys.select("key", F.col("node").alias("member"), F.col("g").alias("gb"))
-    pairs = a.join(b, "key").where("ga <> gb and leader < member").select("leader", "member").distinct()
-    pairs = pairs.join(tried, ["leader", "member"], "left_anti")
+def _plausible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The ``leader, member`` whose signatures don't rule the similarity out."""
     signed = nodes.select("node", "signature")
-    pairs = pairs.join(signed.toDF("leader", "sa"), "leader").join(signed.toDF("member", "sb"), "member")
+    both = pairs.join(signed.toDF("leader", "sa"), "leader").join(signed.toDF("member", "sb"), "member")
     differs = [(F.substring("sa", 2 * i + 1, 2) != F.substring("sb", 2 * i + 1, 2)).cast("int") for i in range(SYMBOLS)]
-    return pairs.where(sum(differs[1:], differs[0]) <= most_different(percent)).select("leader", "member")
+    return both.where(sum(differs[1:], differs[0]) <= most_different(percent)).select("leader", "member")
+
+
+def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many shingles fall on each counter in one task."""
+    counts = np.zeros(COUNTERS, np.int64)
+    for batch in batches:
+        for shingles in batch.column("shingles"):
+            np.add.at(counts, _counter(np.frombuffer(shingles.as_buffer(), "<u8")), 1)
+    used = np.flatnonzero(counts)
+    yield pa.record_batch([pa.array(used, pa.int64()), pa.array(counts[used], pa.int64())], ["counter", "n"])
+
+
+def _counter(shingles: np.ndarray) -> np.ndarray:
+    return (shingles % np.uint64(COUNTERS)).astype(np.int64)
+
+
+def _rarest(counts: np.ndarray, percent: int):
+    """Of each set, the rarest shingles: as many as are needed for any set that
+    is similar enough to share one of its own."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for node, shingles in zip(batch.column("node"), batch.column("shingles")):
+                own = np.frombuffer(shingles.as_buffer(), "<u8")
+                first = len(own) - -(-percent * len(own) // 100) + 1
+                rare = own[np.lexsort((own, counts[_counter(own)]))[:first]]
+                yield pa.record_batch([pa.array([node.as_py()] * first, pa.int64()), pa.array(rare.view(np.int64), pa.int64())], ["node", "rare"])
+
+    return run
+
+
+def _families(keys: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """``node, g, family, n, shingles`` of the nodes that may still link groups:
+    their index keys hold several groups, and so do their rare shingles.
+    Large groups of copies, being one group by now, do not take part."""
+    labelled = cut_lineage(_labelled(keys, groups, "node", "g"))
+    open_nodes = cut_lineage(_of_several_groups(labelled, "key").select("node", "g").distinct())
+    open_sets = cut_lineage(sets.join(open_nodes, "node").withColumn("n", F.length("shingles") / 8))
+    found = open_sets.mapInArrow(_count_shingles, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[found["counter"]] = found["n"]
+    rare = open_sets.select("node", "shingles").mapInArrow(_rarest(counts, percent), "node long, rare long").join(open_nodes, "node")
+    rare = cut_lineage(_of_several_groups(cut_lineage(rare), "rare"))
+    first = rare.groupBy("rare").agg(F.min("node").alias("first"))
+    families = components(rare.join(first, "rare").select(F.col("node").alias("a"), F.col("first").alias("b")))
+    return open_sets.join(families.withColumnRenamed("component", "family"), "node")
+
+
+def _of_several_groups(nodes: DataFrame, key: str) -> DataFrame:
+    """The rows of ``nodes`` whose ``key`` occurs in more than one group ``g``."""
+    several = nodes.groupBy(key).agg(F.min("g").alias("low"), F.max("g").alias("high")).where("low <> high").select(key)
+    return nodes.join(several, key)
+
+
+def _family_links(families: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` that join the groups of each family.
+
+    Similar sets have similar sizes, so nodes are put into size classes that
+    only need comparing with themselves and the next. A class is cut into
+    blocks of bounded total size, and each pair of blocks is a task.
+    """
+    step = float(np.log(100 / percent))
+    classed = families.withColumn("class", F.floor(F.log("n") / step + 1e-9))
+    sizes = classed.groupBy("family", "class").agg(F.ceil(F.sum("n") / BLOCK).alias("parts"))
+    own = classed.join(sizes, ["family", "class"]).withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts"))).drop("parts")
+    other = sizes.select("family", F.col("class").alias("other"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other_part"))
+    met = own.join(other, "family").where(F.abs(F.col("class") - F.col("other")) <= 1)
+    mine, theirs = F.struct("class", "part"), F.struct(F.col("other").alias("class"), F.col("other_part").alias("part"))
+    met = met.select("node", "g", "shingles", "family", F.least(mine, theirs).alias("low"), F.greatest(mine, theirs).alias("high"), (mine > theirs).alias("second"), (mine == theirs).alias("within"))
+    return met.groupBy("family", "low", "high").applyInPandas(lambda block: _links_between(block, percent), "a long, b long")
+
+
+def _links_between(block: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Links that join groups, between the first and the ``second`` nodes of
+    two blocks or ``within`` a single one."""
+    sets = [np.frombuffer(s, "<u8") for s in block["shingles"]]
+    length = np.array([len(s) for s in sets])
+    _, symbols = np.unique(np.concatenate(sets), return_inverse=True)
+    ends = length.cumsum()
+    node, group, second = block["node"].to_numpy(), block["g"].to_numpy().copy(), block["second"].to_numpy()
+    targets = np.flatnonzero(second | block["within"].to_numpy())
+    if not len(targets) or (group == group[0]).all():
+        return pd.DataFrame({"a": [], "b": []}, dtype="int64")
+    pool = np.concatenate([symbols[ends[i] - length[i] : ends[i]] for i in targets])
+    starts = np.concatenate([[0], length[targets].cumsum()[:-1]])
+    marked, links = np.zeros(symbols.max() + 1, np.uint8), []
+    for i in np.flatnonzero(~second):
+        own = symbols[ends[i] - length[i] : ends[i]]
+        marked[own] = 1
+        shared = np.add.reduceat(marked[pool], starts, dtype=np.int64)
+        marked[own] = 0
+        alike = targets[100 * shared >= percent * (length[i] + length[targets] - shared)]
+        for j in alike[group[alike] != group[i]]:
+            if group[j] != group[i]:
+                links.append((node[i], node[j]))
+                group[group == group[j]] = group[i]
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = SIMILAR_PERCENT) -> DataFrame:
