@@ -38,7 +38,9 @@ SIMILAR_PERCENT = 80
 SYMBOLS = 32
 CHUNK = 4
 #: Counters of how often shingles occur, four bytes each, whatever the corpus.
-COUNTERS = 1 << 20
+COUNTERS = 1 << 18
+#: Counters that are added up together.
+SLOT = 1 << 12
 #: Shingles of a block of a family, eight bytes each.
 BLOCK = 500_000
 #: Members that are compared with one copy of their leader's set.
@@ -205,13 +207,19 @@ def _plausible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
 
 
 def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many shingles fall on each counter in one task."""
+    """How many shingles of a task fall on each counter, a row per slot of counters."""
     counts = np.zeros(COUNTERS, np.int64)
     for batch in batches:
         for shingles in batch.column("shingles"):
             np.add.at(counts, _counter(np.frombuffer(shingles.as_buffer(), "<u8")), 1)
-    used = np.flatnonzero(counts)
-    yield pa.record_batch([pa.array(used, pa.int64()), pa.array(counts[used], pa.int64())], ["counter", "n"])
+    slots = counts.reshape(-1, SLOT)
+    used = np.flatnonzero(slots.any(axis=1))
+    yield pa.record_batch([pa.array(used, pa.int64()), pa.array([slots[i].tobytes() for i in used], pa.binary())], ["slot", "counts"])
+
+
+def _add_up(slot: pd.DataFrame) -> pd.DataFrame:
+    total = sum(np.frombuffer(c, np.int64) for c in slot["counts"])
+    return pd.DataFrame({"slot": slot["slot"].iloc[:1], "counts": [np.minimum(total, 2**31 - 1).astype(np.int32).tobytes()]})
 
 
 def _counter(shingles: np.ndarray) -> np.ndarray:
@@ -240,10 +248,11 @@ def _families(keys: DataFrame, sets: DataFrame, groups: DataFrame, percent: int)
     labelled = cut_lineage(_labelled(keys, groups, "node", "g"))
     open_nodes = cut_lineage(_of_several_groups(labelled, "key").select("node", "g").distinct())
     open_sets = cut_lineage(sets.join(open_nodes, "node").withColumn("n", F.length("shingles") / 8))
-    found = open_sets.mapInArrow(_count_shingles, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(COUNTERS, np.int64)
-    counts[found["counter"]] = found["n"]
-    rare = open_sets.select("node", "shingles").mapInArrow(_rarest(counts, percent), "node long, rare long").join(open_nodes, "node")
+    slots = open_sets.mapInArrow(_count_shingles, "slot long, counts binary").groupBy("slot").applyInPandas(_add_up, "slot long, counts binary")
+    counts = np.zeros((COUNTERS // SLOT, SLOT), np.int32)
+    for row in slots.collect():
+        counts[row["slot"]] = np.frombuffer(row["counts"], np.int32)
+    rare = open_sets.select("node", "shingles").mapInArrow(_rarest(counts.ravel(), percent), "node long, rare long").join(open_nodes, "node")
     rare = cut_lineage(_of_several_groups(cut_lineage(rare), "rare"))
     first = rare.groupBy("rare").agg(F.min("node").alias("first"))
     families = components(rare.join(first, "rare").select(F.col("node").alias("a"), F.col("first").alias("b")))
