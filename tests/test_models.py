@@ -2,12 +2,15 @@
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from tipoff.operators import splits
-from tipoff.plans import modeling
+from tipoff.functions import boosting
+from tipoff.operators import accuracy, boosters, splits
+from tipoff.plans import backtest, modeling
 
 
 @pytest.fixture(scope="module")
@@ -52,14 +55,79 @@ def test_pending_games_are_scored_but_not_learned_from(spark, sets):
     assert test.where("PTS_home <> 0 and OUTCOME is null").isEmpty()
 
 
-def test_search_has_one_best_trial_and_repeatable_settings(spark, sets):
-    train, _, _ = sets
-    rows = modeling.tune(train, trials=12, k=2).collect()
-    assert sorted(r.TRIAL for r in rows) == list(range(12))
+def check_trials(rows, trials):
+    assert sorted(r.TRIAL for r in rows) == list(range(trials))
     best = [r for r in rows if r.BEST]
     assert len(best) == 1 and best[0].AUC == max(r.AUC for r in rows)
-    drawn = modeling.draw_settings(12)
+    drawn = modeling.draw_settings(trials)
     assert all(r.PARAMS == drawn[r.TRIAL] and len(r.PARAMS) == 11 for r in rows)
+    assert len({tuple(sorted(r.PARAMS.items())) for r in rows}) == trials
+
+
+def test_search_has_one_best_trial_and_repeatable_settings(spark, sets):
+    train, _, _ = sets
+    check_trials(modeling.tune(train, trials=12, k=2).collect(), 12)
+
+
+def test_search_in_time_judges_later_games_only(spark, sets):
+    train, _, _ = sets
+    rows = modeling.tune_in_time(train, trials=6, k=3).collect()
+    check_trials(rows, 6)
+    tested = splits.time_series_folds(train, 3).where("ROLE = 'test'")
+    assert {r.SCORED for r in rows} == {modeling.labelled(tested).count()}
+
+
+def noisy_games(spark, n=400):
+    """Made-up games whose result depends on the first of three inputs."""
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(n, 3))
+    won = (x[:, 0] + rng.normal(size=n) > 0).astype(float)
+    rows = [(i, Vectors.dense(v), float(y), 0, i % 4) for i, (v, y) in enumerate(zip(x, won))]
+    return spark.createDataFrame(rows, ["GAME_ID", "features", "OUTCOME", "SEASON_CODE", "FOLD"]), x, won
+
+
+def test_boosting_stops_after_its_patience_and_keeps_the_best_round(spark):
+    games, _, _ = noisy_games(spark)
+    params = {**modeling.GBT_DEFAULTS, "featureFraction": 1.0}
+    rounds = boosters.rounds_until_stop(games, "OUTCOME", 4, params, 1, rounds=60, patience=15).persist()
+    best = {r.FOLD: r.BEST_ROUND for r in boosters.best_round(rounds).collect()}
+    for fold in range(4):
+        areas = [r.VALID_AUC for r in rounds.where(F.col("FOLD") == fold).orderBy("ROUND").collect()]
+        assert len(areas) == min(60, best[fold] + 15)
+        assert areas.index(max(areas)) + 1 == best[fold] and max(areas) > 0.6
+        # The saved trees give the very scores that the area was taken of.
+        held = games.where(F.col("FOLD") == fold)
+        trees = rounds.where((F.col("FOLD") == fold) & (F.col("ROUND") <= best[fold]))
+        scored = boosters.tree_scores(held, trees).join(held, "GAME_ID").toPandas()
+        assert boosting.auc(scored["PROB"].to_numpy(), scored["OUTCOME"].to_numpy()) == pytest.approx(max(areas), abs=1e-12)
+
+
+def test_first_tree_finds_the_best_split_by_hand():
+    codes = np.array([[0, 5], [1, 5], [2, 5], [3, 5]], np.uint8)
+    params = {**modeling.GBT_DEFAULTS, "maxDepth": 1.0, "maxBins": 64.0, "subsamplingRate": 1.1, "featureFraction": 1.0, "minInstancesPerNode": 1.0}
+    step, tree = next(boosting.boosted(codes, np.array([0.0, 0.0, 0.0, 1.0]), np.ones(4), params, 0))
+    assert step == 1.0 and tree[0][0] == 0 and tree[1][0] == 2
+    assert boosting.tree_values(tree, codes).tolist() == [-1, -1, -1, 1]
+
+
+def test_auc_counts_ties_half():
+    assert boosting.auc(np.array([0.1, 0.4, 0.4, 0.9]), np.array([0.0, 0.0, 1.0, 1.0])) == 0.875
+    assert np.isnan(boosting.auc(np.array([0.1, 0.2]), np.array([1.0, 1.0])))
+
+
+def test_seasons_are_scored_by_models_of_earlier_ones(spark, sets, tmp_path, monkeypatch):
+    monkeypatch.setattr(modeling, "stop_early", lambda vectors, seed=0: {"maxIter": 3.0})
+    train, test, _ = sets
+    games = train.unionByName(test).where("SEASON >= 2020").drop("HOME_CODE", "VISITOR_CODE", "SEASON_CODE", "OUTCOME")
+    scores = backtest.out_of_season_scores(games, str(tmp_path / "scores"))
+    done = {r.SEASON: r["count"] for r in accuracy.completed(games).groupBy("SEASON").count().collect()}
+    figures = backtest.season_figures(scores).collect()
+    assert {r.SEASON: r.GAMES for r in figures} == {s: n for s, n in done.items() if s > min(done)}
+    assert all(r.TRAIN_GAMES == sum(n for s, n in done.items() if s < r.SEASON) for r in figures)
+    row = scores.where("SEASON = 2022").toPandas()
+    got = next(r for r in figures if r.SEASON == 2022)
+    assert got.ACCURACY == pytest.approx(((row.PROB >= 0.5) == (row.OUTCOME == 1)).mean())
+    assert got.BRIER == pytest.approx(((row.PROB - row.OUTCOME) ** 2).mean())
 
 
 def test_published_model_scores_as_it_was_selected(spark, sets, tmp_path):

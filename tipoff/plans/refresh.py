@@ -3,9 +3,9 @@
 The refresh rebuilds everything from history each day, as streaks and league
 means reach back over all earlier games: merge the last week's scraped
 results, add today's scheduled games as pending rows, clean, build the
-features and publish a snapshot for the day.  Rerunning a day overwrites
-that day's snapshot with the same rows; the history tables read are never
-written.
+features and publish a snapshot for the day: the merged history and its
+features.  Rerunning a day publishes the same rows again; the history tables
+read are never written.
 """
 
 from __future__ import annotations
@@ -16,11 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipoff.operators import clean, ingest
-from tipoff.operators.util import attach_one_row, union_all
+from tipoff.operators.util import union_all
 from tipoff.plans.features import build_features
-from tipoff.session import cut_lineage, scratch_path, shared_root
+from tipoff.plans.games import cleaned_games
+from tipoff.session import cut_lineage, source_path
 from tipoff.sources import feed as feed_src
 from tipoff.sources import html
+from tipoff.sources.feature_store import read_feature_table, write_feature_table
+from tipoff.sources.published import current, new_run, publish
 from tipoff.sources.tables import load
 
 DEFAULT_AS_OF = dt.date(2024, 2, 15)
@@ -42,77 +45,67 @@ def merged_history(
     return clean.keep_one(rows, ["GAME_ID"], [(~played).cast("int"), "_NEW"]).drop("_NEW")
 
 
-def snapshot_path(spark: SparkSession, name: str, as_of: dt.date) -> str:
-    return f"{shared_root(spark)}/tipoff/{name}/as_of={as_of.isoformat()}"
-
-
 def refresh_features(
     spark: SparkSession,
     history: DataFrame,
     feed: DataFrame,
     pages: DataFrame,
     as_of: dt.date,
-    out: str,
+    place: str,
     lookback_days: int = 7,
 ) -> DataFrame:
-    """Merge, clean, build features and write them under ``out`` partitioned
-    by season (replacing an earlier run of the same day); returns the
-    written table."""
+    """Merge, clean and build features; publish the merged history and the
+    features, both partitioned by season, as the current snapshot of
+    ``place``, and return the features."""
+    out = new_run(f"{place}/as_of={as_of.isoformat()}")
     merged = merged_history(history, feed, pages, as_of, lookback_days)
-    games = clean.clean_games(merged.withColumn("LOADED_AT", F.lit(None).cast("timestamp")))
-    features = build_features(games)
-    features.write.mode("overwrite").partitionBy("SEASON").parquet(out)
-    return spark.read.parquet(out)
+    merged.write.partitionBy("SEASON").parquet(f"{out}/history")
+    kept = spark.read.schema(merged.schema).parquet(f"{out}/history")
+    games = clean.clean_games(kept.withColumn("LOADED_AT", F.lit(None).cast("timestamp")))
+    build_features(games).write.partitionBy("SEASON").parquet(f"{out}/features")
+    publish(spark, place, out)
+    return current_features(spark, place)
+
+
+def current_features(spark: SparkSession, place: str) -> DataFrame:
+    """The features of the snapshot published last."""
+    return spark.read.parquet(f"{current(spark, place)}/features")
 
 
 def daily_refresh_job(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """The daily feature refresh for ``as_of``."""
-    out = snapshot_path(spark, "feature_snapshots", as_of)
     return refresh_features(
         spark,
         load(spark, data_dir, "games", with_position=True),
         load(spark, data_dir, "boxscore_feed"),
         load(spark, data_dir, "web_pages"),
         as_of,
-        out,
+        source_path(spark, data_dir, "refreshed"),
     )
 
 
-def feature_table_backfill_job(
-    spark: SparkSession, data_dir: str, name: str = "game_features", version: int = 1
-) -> DataFrame:
-    """Write the whole feature history as version ``version`` of table
-    ``name`` keyed by (date, home team), after checking that key.
-
-    A home team can host several games a day, so when the key repeats the
-    table is keyed by (date, home team, game id) instead; the returned row
-    records the key used and how many keys repeated.
-    """
-    from tipoff.plans.games import cleaned_games
-
-    features = build_features(cleaned_games(spark, data_dir))
-    path = scratch_path(spark, f"feature_store/{name}/v{version}")
-    features.write.mode("errorifexists").partitionBy("SEASON").parquet(path)
-    table = spark.read.parquet(path)
-    repeats = (
-        table.groupBy("GAME_DATE_EST", "HOME_TEAM_ID")
-        .agg(F.count(F.lit(1)).alias("_N"))
-        .agg(F.count_if(F.col("_N") > 1).cast("long").alias("REPEATED_KEYS"), F.sum("_N").cast("long").alias("ROWS"))
-    )
-    game_repeats = table.groupBy("GAME_ID").agg(F.count(F.lit(1)).alias("_N")).agg(
-        F.count_if(F.col("_N") > 1).cast("long").alias("REPEATED_GAME_IDS")
-    )
-    report = cut_lineage(attach_one_row(repeats, game_repeats))
-    if report.first()["REPEATED_GAME_IDS"]:
-        raise ValueError(f"feature table {name} v{version} repeats game ids; not published")
-    return report.select(
-        F.lit(name).alias("TABLE_NAME"),
-        F.lit(version).alias("VERSION"),
-        F.lit(path).alias("PATH"),
-        "ROWS",
-        "REPEATED_KEYS",
-        "REPEATED_GAME_IDS",
-        F.when(F.col("REPEATED_KEYS") == 0, F.lit("GAME_DATE_EST,HOME_TEAM_ID"))
-        .otherwise(F.lit("GAME_DATE_EST,HOME_TEAM_ID,GAME_ID"))
-        .alias("PRIMARY_KEY"),
-    )
+GAME_DAY_KEY = ["GAME_DATE_EST", "HOME_TEAM_ID"]
+
+
+def unique_key(features: DataFrame) -> list[str]:
+    """The columns that tell games apart: date and home team, and the game id
+    too if a team hosts several games on a day."""
+    repeated = features.groupBy(*GAME_DAY_KEY).agg(F.count(F.lit(1)).alias("N")).where("N > 1")
+    return GAME_DAY_KEY if repeated.isEmpty() else [*GAME_DAY_KEY, "GAME_ID"]
+
+
+def backfill_feature_table(features: DataFrame, root: str, name: str, version: int) -> DataFrame:
+    """Write all of ``features`` as version ``version`` of table ``name`` after
+    finding its key; returns the key values of every row written, and the key."""
+    features = cut_lineage(features)
+    key = unique_key(features)
+    if features.select(*key).distinct().count() < features.count():
+        raise ValueError(f"feature table {name} v{version} repeats games; not written")
+    write_feature_table(features, root, name, version)
+    written = read_feature_table(features.sparkSession, root, name, version)
+    return written.select(*GAME_DAY_KEY, "GAME_ID", F.array(*[F.lit(c) for c in key]).alias("KEY_COLUMNS"))
+
+
+def feature_table_backfill_job(spark: SparkSession, data_dir: str, name: str = "rolling_stats", version: int = 2) -> DataFrame:
+    """Backfill the feature table ``name`` from the whole game history."""
+    return backfill_feature_table(build_features(cleaned_games(spark, data_dir)), source_path(spark, data_dir, "feature_store"), name, version)

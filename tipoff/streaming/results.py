@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipoff.operators.clean import keep_one
-from tipoff.plans.refresh import refresh_features, snapshot_path
+from tipoff.plans.refresh import current_features, refresh_features
 from tipoff.session import shared_root
 from tipoff.sources import feed as feed_src
 from tipoff.sources.tables import BOXSCORE_FEED, load, table_path
@@ -121,11 +121,12 @@ def stream_results_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_batch(spark: SparkSession, data_dir: str, root: str, batch: DataFrame, batch_id: int) -> None:
     """Add the batch to the results under ``root`` and run the daily refresh
-    with all results so far, for the day of the batch's newest fetch."""
-    newest = batch.agg(F.max("FETCHED_AT").alias("_T")).first()["_T"]
+    with all results so far, for the day of the newest fetch among them."""
+    upsert_batch(spark, root, batch, batch_id)
+    fetches = spark.read.parquet(snapshot(root, batch_id)).select("FETCHED_AT").union(batch.select("FETCHED_AT"))
+    newest = fetches.agg(F.max("FETCHED_AT").alias("_T")).first()["_T"]
     if newest is None:
         return
-    upsert_batch(spark, root, batch, batch_id)
     as_of = newest.date() if isinstance(newest, dt.datetime) else newest
     refresh_features(
         spark,
@@ -133,26 +134,18 @@ def refresh_batch(spark: SparkSession, data_dir: str, root: str, batch: DataFram
         spark.read.parquet(snapshot(root, batch_id)),
         load(spark, data_dir, "web_pages"),
         as_of,
-        snapshot_path(spark, "stream_feature_snapshots", as_of),
+        root,
         lookback_days=(as_of - dt.date(1900, 1, 1)).days,  # every result that the stream has seen
     )
 
 
 def stream_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily refresh run for each arriving batch of feed rows; returns
-    the newest feature snapshot."""
+    the features after the last batch, which hold every result seen so far."""
     root = f"{shared_root(spark)}/tipoff/refresh_stream/{_tag(data_dir)}"
-    days: list[dt.date] = []
-
-    def handle(df: DataFrame, batch_id: int) -> None:
-        newest = df.agg(F.max("FETCHED_AT").alias("_T")).first()["_T"]
-        if newest is not None:
-            days.append(newest.date())
-        refresh_batch(spark, data_dir, root, df, batch_id)
-
     query = (
         feed_stream(spark, feed_source(data_dir))
-        .writeStream.foreachBatch(handle)
+        .writeStream.foreachBatch(lambda df, batch_id: refresh_batch(spark, data_dir, root, df, batch_id))
         .option("checkpointLocation", f"{root}/_checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -160,7 +153,4 @@ def stream_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
-    if not days:
-        newest = load(spark, data_dir, "boxscore_feed").agg(F.max("FETCHED_AT")).first()[0]
-        days.append(newest.date())
-    return spark.read.parquet(snapshot_path(spark, "stream_feature_snapshots", max(days)))
+    return current_features(spark, root)
