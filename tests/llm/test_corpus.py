@@ -12,6 +12,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from tipoff.llm import chat, exact_dedup, extraction, fuse_filter, line_dedup, mixing, near_dedup, quality, sharding, toxicity
+from tipoff.llm.components import components
 from tipoff.llm.sentencepiece_bpe import MergeEncoder, encode_documents
 from tipoff.llm.templates import Template, TemplateError
 
@@ -102,6 +103,27 @@ def test_near_duplicates_match_brute_force(spark):
     assert got == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_components_of_paths_hubs_and_cycles(spark):
+    r = random.Random(3)
+    path = [(i, i + 1) for i in range(100, 140)]
+    r.shuffle(path)
+    hub = [(500, i) for i in range(501, 540)] + [(20, 539)]
+    cycle = [(60, 61), (62, 61), (62, 60), (60, 60)]
+    links = spark.createDataFrame(path + hub + cycle + [(7, 7)] + path[:5], "a long, b long")
+    got = {x["node"]: x["component"] for x in components(links).collect()}
+    expected = {i: 100 for i in range(100, 141)} | {i: 20 for i in [20, *range(500, 540)]} | {i: 60 for i in (60, 61, 62)}
+    assert got == expected
+    assert components(links).count() == len(expected)
+    assert components(links.limit(0)).count() == 0
+
+
+def test_one_row_of_each_group_of_near_copies_stays(spark, documents):
+    kept = near_dedup.drop_near_duplicates(documents.where("doc_id is not null"))
+    assert kept.columns == documents.columns
+    # Text 3 differs from 1 and 2 by one word in 60; row 9 is there twice.
+    assert sorted(x["doc_id"] for x in kept.collect()) == [1, 4, 5, 6, 7, 9]
+
+
 def test_pairs_that_meet_are_compared_though_many_symbols_differ(spark):
     signed = lambda same: b"".join((i if i < same else 100 + same + i).to_bytes(2, "little") for i in range(32))
     nodes = spark.createDataFrame([(1, bytearray(signed(32))), (2, bytearray(signed(14))), (3, bytearray(signed(4)))], "node long, signature binary")

@@ -312,11 +312,17 @@ def _links_between(block: pd.DataFrame, percent: int) -> pd.DataFrame:
 
 def drop_near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """``docs`` with one row of each group of near duplicates, the one with
-    the smallest id; rows without words all stay."""
-    groups = near_duplicate_groups(docs, width, percent)
-    dropped = groups.where("n_shingles > 0 and doc_id <> component_id").select("row_key").distinct()
+    the smallest id. Of rows that repeat both id and text, any one stays;
+    different texts that share a group's smallest id, or a group without any
+    ids, all stay, as do rows without words."""
     key = free_name(docs, "row_key")
-    return docs.withColumn(key, F.xxhash64("doc_id", "text")).join(dropped.toDF(key), key, "left_anti").drop(key)
+    groups = cut_lineage(near_duplicate_groups(docs, width, percent).where("n_shingles > 0").withColumnRenamed("row_key", key))
+    dropped = groups.where("not doc_id <=> component_id").select(key).distinct()
+    repeated = groups.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(key)
+    kept = docs.withColumn(key, F.xxhash64("doc_id", "text")).join(dropped, key, "left_anti")
+    if not repeated.isEmpty():
+        kept = kept.join(repeated, key, "left_anti").unionByName(kept.join(repeated, key, "left_semi").dropDuplicates([key]))
+    return kept.drop(key)
 
 
 def near_duplicates(spark, folder: str) -> DataFrame:
