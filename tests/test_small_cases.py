@@ -44,7 +44,7 @@ def test_streak_resets_after_null(spark):
     assert [r.ST for r in out.collect()] == [0, 1, 0, 1]
 
 
-@pytest.mark.parametrize("block", [2, 3, 4096])
+@pytest.mark.parametrize("block", [3, 4, 4096])
 def test_series_across_small_blocks(spark, block, monkeypatch):
     from tipoff.operators import sequence
 
@@ -57,6 +57,36 @@ def test_series_across_small_blocks(spark, block, monkeypatch):
     assert [r.M2 for r in out] == [None] + [float(v) for v in values[:-1]]
 
 
+def test_many_games_of_one_team_on_one_day(spark, monkeypatch):
+    """A day with more games than a block holds is numbered in several buckets."""
+    from tipoff.operators import sequence
+
+    monkeypatch.setattr(sequence, "BLOCK", 64)
+    n = 3000
+    wins = [(i * i // 7) % 2 for i in range(n)]
+    rows = [(day(0 if i < 10 else 1 if i < n - 10 else 2), 500 + 3 * i, 1, float(w)) for i, w in enumerate(wins)]
+    df = spark.createDataFrame(rows[::-1], "GAME_DATE_EST date, GAME_ID long, TEAM1 long, X double")
+    out = series_features(df, ["TEAM1"], {"M3": (F.col("X"), 3)}, {"ST": "X"}, pos="P").orderBy("GAME_ID").collect()
+    assert [r.P for r in out] == list(range(n))
+    assert [r.M3 for r in out] == [None] * 3 + [pytest.approx(sum(wins[i - 3 : i]) / 3) for i in range(3, n)]
+    streak, expected = 0, []
+    for w in wins:
+        expected.append(streak)
+        streak = (streak + 1 if streak > 0 else 1) if w else (streak - 1 if streak < 0 else -1)
+    assert [r.ST for r in out] == expected
+    # The last game of each day holds the day's value.
+    means = league_daily_avg(df, ["X"], team_keys=["TEAM1"]).orderBy("GAME_DATE_EST").collect()
+    assert [r.X_LEAGUE_AVG for r in means] == [wins[9], wins[n - 11], wins[n - 1]]
+
+
+def test_rows_without_an_id_are_numbered_first(spark):
+    from tipoff.operators.sequence import number_rows
+
+    df = spark.createDataFrame([(1, day(0), 5), (1, day(0), None), (1, day(0), 9000), (1, day(1), 2)], "K int, D date, I long")
+    out = number_rows(df, ["K"], ["D", "I"], "D", ids="I").orderBy("POS").collect()
+    assert [(r.I, r.POS) for r in out] == [(None, 0), (5, 1), (9000, 2), (2, 3)]
+
+
 def test_league_daily_mean_carries_values_forward(spark):
     # day:value; A 1:100, 4:110; B 2:90, 3:96; C 1:null, 3:104, 5:120
     rows = [

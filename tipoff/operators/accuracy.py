@@ -103,7 +103,7 @@ def team_rows(season_rows: DataFrame) -> DataFrame:
 def team_running_accuracy(season_rows: DataFrame) -> DataFrame:
     """Per team, in (date, game) order: correct over games so far, both roles."""
     teams = team_rows(season_rows)
-    numbered = number_rows(teams, ["TEAM_ID"], ["GAME_DATE_EST", "GAME_ID"], "GAME_DATE_EST", pos="_TP")
+    numbered = number_rows(teams, ["TEAM_ID"], ["GAME_DATE_EST", "GAME_ID"], "GAME_DATE_EST", pos="_TP", ids="GAME_ID")
     run = running(numbered, ["TEAM_ID"], sums={"CUM_CORRECT": F.col("CORRECT").cast("long")}, pos="_TP")
     return run.select(
         "GAME_ID",

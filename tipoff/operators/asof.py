@@ -13,12 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tipoff.operators.sequence import BLK, BLOCK, number_rows, running
+from tipoff.operators.sequence import BLK, number_rows, running
 from tipoff.session import cut_lineage
 
 
 def latest_before(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], order: Sequence[str], block: int = BLOCK
+    left: DataFrame, right: DataFrame, keys: Sequence[str], order: Sequence[str], block: int | None = None
 ) -> DataFrame:
     """``left`` with the columns of the latest ``right`` row of the same
     ``keys`` whose ``order`` is strictly less; null where there is none.

@@ -59,7 +59,7 @@ def recent_form(players: DataFrame, build, depth: int) -> DataFrame:
     """Per played game of each player, the columns ``build(window)`` over the
     ``depth`` latest games played up to it; missed games don't fill the window."""
     played = players.where(F.col("MINUTES").isNotNull())
-    numbered = number_rows(played, ["PLAYER_ID"], spec.ORDER, "GAME_DATE_EST", pos="_AT")
+    numbered = number_rows(played, ["PLAYER_ID"], spec.ORDER, "GAME_DATE_EST", pos="_AT", ids="GAME_ID")
     seen = look_back(numbered, ["PLAYER_ID"], depth, build, pos="_AT")
     return seen.drop("_AT", BLK, "TEAM_ID", "MINUTES", "POINTS")
 

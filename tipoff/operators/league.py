@@ -45,7 +45,7 @@ def league_daily_long(
     keys = team_keys + [k for k in group_keys if k not in team_keys]
     if pos is None:
         pos = "_LPOS"
-        rows = number_rows(rows, keys, [day, game_id], day, pos)
+        rows = number_rows(rows, keys, [day, game_id], day, pos, ids=game_id)
     slim = rows.select(*keys, day, pos, *values)
 
     def prev(w):

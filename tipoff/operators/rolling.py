@@ -26,6 +26,7 @@ def series_features(
     pos: str = "POS",
     order: Sequence[str] = spec.ORDER,
     bucket: str = "GAME_DATE_EST",
+    ids: str | None = "GAME_ID",
 ) -> DataFrame:
     """Add rolling means and streaks over each key's series.
 
@@ -35,7 +36,7 @@ def series_features(
     """
     means, streaks = means or {}, streaks or {}
     keys = list(keys)
-    numbered = number_rows(df, keys, order, bucket, pos)
+    numbered = number_rows(df, keys, order, bucket, pos, ids)
     depth = max([n for _, n in means.values()] + [2])
     xs = sorted(set(streaks.values()))
 

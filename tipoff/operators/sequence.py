@@ -7,9 +7,9 @@ bounded blocks:
 
 * :func:`number_rows` gives each row its 0-based position in its key's
   order.  Rows are counted per (key, bucket) where the bucket is a coarse
-  column that follows the order (the game date); a small window over those
-  counts gives each bucket's offset, and ``row_number`` within the bucket
-  adds the rest.
+  column that follows the order (the game date, cut further by ranges of game
+  ids); a small window over those counts gives each bucket's offset, and
+  ``row_number`` within the bucket adds the rest.
 * :func:`with_history` tags rows with a block of ``BLOCK`` positions and
   copies the last ``depth`` rows of each block into the next one, so any
   window looking at most ``depth`` rows back can run per (key, block).
@@ -27,12 +27,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows per block: bounds the rows one task sorts for a window.
+# Rows per block, and game ids per bucket: bounds the rows one task sorts for a
+# window. Functions use it where their ``block`` is not given.
 BLOCK = 4096
 
 POS = "POS"
 BLK = "_BLK"
 OWN = "_OWN"
+_IDS = "_IDS"
 
 
 def number_rows(
@@ -41,31 +43,40 @@ def number_rows(
     order: Sequence[str],
     bucket: str,
     pos: str = POS,
+    ids: str | None = None,
 ) -> DataFrame:
     """Add ``pos``, the 0-based position of each row within its key by ``order``.
 
     ``bucket`` must not decrease along ``order`` (the leading order column is
-    the usual choice); a bucket of one key is numbered by one task.
+    the usual choice); a bucket of one key is numbered by one task. ``ids``
+    names the whole-number column that follows ``bucket`` in ``order``. Buckets
+    are then cut every ``BLOCK`` ids, so a team with thousands of games on one
+    day is numbered by several tasks.
     """
-    keys = list(keys)
-    counts = df.groupBy(*keys, bucket).agg(F.count(F.lit(1)).alias("_N"))
-    before = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, bucket, F.coalesce(F.sum("_N").over(before), F.lit(0)).alias("_BASE"))
-    within = Window.partitionBy(*keys, bucket).orderBy(*order)
+    keys, buckets = list(keys), [bucket]
+    if ids is not None:
+        # Null ids come first, as in the order itself.
+        df = df.withColumn(_IDS, F.coalesce(F.floor(F.col(ids) / BLOCK), F.lit(-(2**62))))
+        buckets.append(_IDS)
+    counts = df.groupBy(*keys, *buckets).agg(F.count(F.lit(1)).alias("_N"))
+    before = Window.partitionBy(*keys).orderBy(*buckets).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, *buckets, F.coalesce(F.sum("_N").over(before), F.lit(0)).alias("_BASE"))
+    within = Window.partitionBy(*keys, *buckets).orderBy(*order)
     return (
-        df.join(offsets, on=[*keys, bucket], how="inner")
+        df.join(offsets, on=[*keys, *buckets], how="inner")
         .withColumn(pos, (F.col("_BASE") + F.row_number().over(within) - 1).cast("long"))
-        .drop("_BASE")
+        .drop("_BASE", _IDS)
     )
 
 
-def with_history(df: DataFrame, pos: str = POS, depth: int = 1, block: int = BLOCK) -> DataFrame:
+def with_history(df: DataFrame, pos: str = POS, depth: int = 1, block: int | None = None) -> DataFrame:
     """Tag rows with block ``_BLK``; the last ``depth`` rows of every block are
     copied into the next block with ``_OWN`` false.
 
     Windows over ``partitionBy(*keys, _BLK).orderBy(pos)`` then see the
     ``depth`` rows before each block's first row; keep ``_OWN`` rows after.
     """
+    block = block or BLOCK
     if depth >= block:
         raise ValueError("depth must be smaller than the block size")
     b = F.floor(F.col(pos) / block)
@@ -84,7 +95,7 @@ def look_back(
     depth: int,
     build: Callable[[Window], list[Column]],
     pos: str = POS,
-    block: int = BLOCK,
+    block: int | None = None,
 ) -> DataFrame:
     """Add the columns ``build(window)`` returns, where ``window`` orders each
     key's rows by ``pos`` and may look back at most ``depth`` rows.
@@ -102,14 +113,14 @@ def running(
     sums: dict[str, Column] | None = None,
     maxes: dict[str, Column] | None = None,
     pos: str = POS,
-    block: int = BLOCK,
+    block: int | None = None,
 ) -> DataFrame:
     """Add inclusive running sums and maxima per key in ``pos`` order.
 
     ``sums`` and ``maxes`` map output names to the column to accumulate;
     nulls are skipped, and a running sum over nothing but nulls is 0.
     """
-    sums, maxes = sums or {}, maxes or {}
+    sums, maxes, block = sums or {}, maxes or {}, block or BLOCK
     keys = list(keys)
     base = df if BLK in df.columns else df.withColumn(BLK, F.floor(F.col(pos) / block))
     parts = [F.sum(c).alias(f"_S_{n}") for n, c in sums.items()]
@@ -152,7 +163,7 @@ def signed_streak(
     x: str,
     out: str,
     pos: str = POS,
-    block: int = BLOCK,
+    block: int | None = None,
 ) -> DataFrame:
     """Signed length of the run of equal ``x`` values ending at the previous row.
 

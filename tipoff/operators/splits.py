@@ -88,10 +88,11 @@ def time_series_folds(rows: DataFrame, k: int = 5, order=("GAME_DATE_EST", "GAME
     size ``b = n div (k+1)``; fold i tests positions
     ``n-(k-i)b .. n-(k-i-1)b-1`` and trains on every lower position.
 
-    Returns one row per (fold, row) with ``ROLE`` ``train`` or ``test``.
+    ``order`` names a date and a whole-number id. Returns one row per (fold,
+    row) with ``ROLE`` ``train`` or ``test``.
     """
     keyed = rows.withColumn("_ALL", F.lit(0))
-    numbered = number_rows(keyed, ["_ALL"], list(order), order[0], pos="_TPOS")
+    numbered = number_rows(keyed, ["_ALL"], list(order), order[0], pos="_TPOS", ids=order[1])
     n = rows.agg(F.count(F.lit(1)).alias("_NROWS"))
     with_n = attach_one_row(numbered, n)
     b = F.floor(F.col("_NROWS") / (k + 1))
