@@ -148,7 +148,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = WIDTH, percent: int = SI
     )
     keys = cut_lineage(shared_keys(nodes))
     # Shingle sets of the nodes that share a key, one text each.
-    wanted = keys.select("node").distinct().join(nodes.select("node", "row_key"), "node")
+    # Stored first, so that its size is known before texts would be shuffled.
+    wanted = cut_lineage(keys.select("node").distinct().join(nodes.select("node", "row_key"), "node"))
     texts = keyed.select("row_key", "text").join(wanted, "row_key").dropDuplicates(["row_key", "node"])
     sets = cut_lineage(texts.select("node", "text").mapInArrow(_sets(width), "node long, shingles binary"))
 
@@ -177,7 +178,8 @@ def shared_keys(nodes: DataFrame) -> DataFrame:
         for skipped in range(chunk, chunk + CHUNK):
             rest = [symbol(i) for i in range(chunk, chunk + CHUNK) if i != skipped]
             keys.append(F.xxhash64(F.lit(skipped), F.concat(*rest)))
-    all_keys = nodes.select("node", F.explode(F.array(*keys)).alias("key"))
+    # One shuffle by key serves both the counts and the join with them.
+    all_keys = nodes.select("node", F.explode(F.array(*keys)).alias("key")).repartition("key")
     shared = all_keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
     return all_keys.join(shared, "key").select("key", "node")
 
