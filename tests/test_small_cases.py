@@ -87,6 +87,34 @@ def test_rows_without_an_id_are_numbered_first(spark):
     assert [(r.I, r.POS) for r in out] == [(None, 0), (5, 1), (9000, 2), (2, 3)]
 
 
+def test_numbering_gives_the_day_of_the_next_row(spark):
+    from tipoff.operators.sequence import number_rows
+
+    df = spark.createDataFrame([(1, day(0), 5), (1, day(0), 9000), (1, day(3), 2), (2, day(1), 1)], "K int, D date, I long")
+    out = number_rows(df, ["K"], ["D", "I"], "D", ids="I", until="UNTIL").orderBy("K", "POS").collect()
+    assert [r.UNTIL for r in out] == [day(0), day(3), None, None]
+
+
+def test_league_means_of_game_days_only(spark):
+    rows = [(day(1), 1, "A", 100.0), (day(4), 2, "A", 110.0), (day(2), 3, "B", 90.0), (day(2), 4, "B", 80.0)]
+    df = spark.createDataFrame(rows, "GAME_DATE_EST date, GAME_ID long, TEAM1 string, V double")
+    out = league_daily_avg(df, ["V"], every_day=False).orderBy("GAME_DATE_EST").collect()
+    assert [(r.GAME_DATE_EST, r.V_LEAGUE_AVG) for r in out] == [(day(1), 100.0), (day(2), 90.0), (day(4), 110.0)]
+
+
+def test_feature_series_store_only_their_own_columns(spark):
+    from tipoff.plans import features
+
+    row = (day(1), 1, 7, 1, 8, 1, 2020, *[1.0] * 6)
+    stats = ", ".join(f"{s} double" for s in ("PTS", "FG_PCT", "FT_PCT", "FG3_PCT", "AST", "REB"))
+    schema = "GAME_DATE_EST date, GAME_ID long, TEAM1 int, TEAM1_home int, TEAM2 int, TEAM1_win int, SEASON int, "
+    rows = spark.createDataFrame([row], schema + stats)
+    shared = {"GAME_ID", "GAME_DATE_EST", "TEAM1_home", "UNTIL"}
+    assert all(c.startswith("R_") for c in set(features.role_features(rows).columns) - shared)
+    assert all(c.startswith("A_") for c in set(features.all_games_features(rows).columns) - shared)
+    assert all(c.startswith("M_") for c in set(features.matchup_features(rows).columns) - shared)
+
+
 def test_league_daily_mean_carries_values_forward(spark):
     # day:value; A 1:100, 4:110; B 2:90, 3:96; C 1:null, 3:104, 5:120
     rows = [
