@@ -147,3 +147,11 @@ def test_published_model_scores_as_it_was_selected(spark, sets, tmp_path):
         modeling.publish_model(model, path, fitted, selected, sigmoid, isotonic)
         got = {r.GAME_ID: r.PROB for r in modeling.published_probability(spark, path, games).collect()}
         assert got == pytest.approx({r.GAME_ID: r.CALIBRATED for r in frame.collect()})
+
+
+def test_inputs_are_coded_in_tasks_in_the_order_of_game_ids(spark):
+    values = np.random.default_rng(5).normal(size=(300, 3)).astype(np.float32)
+    rows = [(int(i), Vectors.dense(x.tolist())) for i, x in enumerate(values)][::-1]
+    codes, edges = boosters.coded_inputs(spark.createDataFrame(rows, ["GAME_ID", "features"]).repartition(5))
+    assert np.array_equal(edges, boosting.bin_edges(values))
+    assert np.array_equal(codes, boosting.bin_codes(values, edges))
