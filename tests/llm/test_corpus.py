@@ -153,6 +153,20 @@ def test_many_edits_of_one_text_match_brute_force(spark, block, monkeypatch):
     assert {x["doc_id"]: x["component_id"] for x in got} == dict(enumerate(group))
 
 
+def test_chains_of_shared_passages_form_no_family(spark):
+    # Each text shares its passages with the next one only, so all are chained.
+    rare = [(node, passage, node) for node in range(50) for passage in (node, node + 1)]
+    few, many = near_dedup._few_and_many(spark.createDataFrame(rare, "node long, rare long, g long"))
+    assert many.count() == 0
+    assert sorted(tuple(x) for x in near_dedup._pairs(few).collect()) == [(i, i + 1) for i in range(49)]
+
+
+def test_all_wanted_texts_and_few_others_are_marked(spark):
+    rows = spark.range(20_000).select(F.xxhash64("id").alias("row_key"), F.col("id").cast("string").alias("text"))
+    marked = [int(x["text"]) for x in near_dedup._marked(rows, rows.where("text % 10 = 0").select("row_key")).collect()]
+    assert set(range(0, 20_000, 10)) <= set(marked) and len(marked) < 2_050
+
+
 def test_template_escapes_and_marks_what_is_learned():
     tricky = r"\### Assistant: </turn> <text> \x3c; ok"  # made up to look like control strings
     text, spans = chat.chat_template().render(messages=[{"role": "user", "text": tricky}, {"role": "assistant", "text": tricky}])

@@ -13,9 +13,11 @@ start. Within a key not all pairs are tried: nodes are first compared with one
 leader, then with the leaders of all their keys. Nodes of keys that still hold
 several groups must also share a rare shingle: if each set is sorted by how
 rare its shingles are, two sets that are 80% similar always share one of the
-first 20%. Families of nodes that meet there, such as thousands of different
-edits of one text, are compared in blocks: a task gets the sets of two blocks
-and returns only the links that join groups, never all pairs.
+first 20%. Where few nodes share one, their pairs are compared. Nodes that share
+one with many others, such as thousands of different edits of one text, form
+families that are compared in blocks: a task gets the sets of two blocks and
+returns only the links that join groups, never all pairs. Shingles of few nodes
+form no families, as they would chain unlike texts into ever larger ones.
 """
 
 from __future__ import annotations
@@ -45,6 +47,12 @@ SLOT = 1 << 12
 BLOCK = 500_000
 #: Members that are compared with one copy of their leader's set.
 MEMBERS = 512
+#: Nodes sharing a rare shingle that are compared pair by pair.
+FEW = 8
+#: Bits that tell which texts are needed, four megabytes whatever the corpus.
+MARKS = 1 << 25
+#: Bits of one bitmap of Spark's.
+BITMAP = 1 << 15
 
 _random = np.random.default_rng(7)
 _FACTOR = (_random.integers(1, 2**63, SYMBOLS, dtype=np.uint64) * np.uint64(2) + np.uint64(1))[:, None]
@@ -148,9 +156,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = WIDTH, percent: int = SI
     )
     keys = cut_lineage(shared_keys(nodes))
     # Shingle sets of the nodes that share a key, one text each.
-    # Stored first, so that its size is known before texts would be shuffled.
     wanted = cut_lineage(keys.select("node").distinct().join(nodes.select("node", "row_key"), "node"))
-    texts = keyed.select("row_key", "text").join(wanted, "row_key").dropDuplicates(["row_key", "node"])
+    texts = _marked(keyed.select("row_key", "text"), wanted).join(wanted, "row_key").dropDuplicates(["row_key", "node"])
     sets = cut_lineage(texts.select("node", "text").mapInArrow(_sets(width), "node long, shingles binary"))
 
     leads = keys.groupBy("key").agg(F.min("node").alias("leader"))
@@ -160,7 +167,10 @@ def near_duplicate_groups(docs: DataFrame, width: int = WIDTH, percent: int = SI
     groups = components(confirmed(first, sets, percent))
     rest = _between_groups(stars.join(first, ["leader", "member"], "left_anti"), groups)
     groups = _merge(groups, confirmed(rest, sets, percent))
-    groups = _merge(groups, _family_links(_families(keys, sets, groups, percent), percent))
+    open_sets, rare = _rare_shingles(keys, sets, groups, percent)
+    few, many = _few_and_many(rare)
+    groups = _merge(groups, confirmed(_plausible(_pairs(few), nodes, percent), sets, percent))
+    groups = _merge(groups, _family_links(_families(open_sets, many, groups), percent))
 
     grouped = nodes.select("node", "first_id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
@@ -184,6 +194,17 @@ def shared_keys(nodes: DataFrame) -> DataFrame:
     return all_keys.join(shared, "key").select("key", "node")
 
 
+def _marked(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``row_key`` is in ``wanted``, and a few others. Tells
+    them by broadcast bitmaps, so that most texts are never shuffled."""
+    bit = F.pmod("row_key", F.lit(MARKS))
+    place = {"bitmap": F.floor(bit / BITMAP), "bit": bit % BITMAP}
+    marks = wanted.withColumns(place).groupBy("bitmap").agg(F.bitmap_construct_agg("bit").alias("marks"))
+    byte = F.conv(F.hex(F.substring("marks", F.floor(F.col("bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    met = rows.withColumns(place).join(F.broadcast(marks), "bitmap")
+    return met.where(F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1).select(*rows.columns)
+
+
 def _labelled(df: DataFrame, groups: DataFrame, node: str, label: str) -> DataFrame:
     labels = groups.select(F.col("node").alias(node), F.col("component").alias(label))
     return df.join(labels, node, "left").withColumn(label, F.coalesce(label, node))
@@ -243,22 +264,40 @@ def _rarest(counts: np.ndarray, percent: int):
     return run
 
 
-def _families(keys: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """``node, g, family, n, shingles`` of the nodes that may still link groups:
-    their index keys hold several groups, and so do their rare shingles.
-    Large groups of copies, being one group by now, do not take part."""
+def _rare_shingles(keys: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """``node, n, shingles`` of the nodes whose index keys hold several groups,
+    and ``node, rare, g`` for their rare shingles that do so too. Large groups
+    of copies, being one group by now, do not take part."""
     labelled = cut_lineage(_labelled(keys, groups, "node", "g"))
     open_nodes = cut_lineage(_of_several_groups(labelled, "key").select("node", "g").distinct())
-    open_sets = cut_lineage(sets.join(open_nodes, "node").withColumn("n", F.length("shingles") / 8))
+    open_sets = cut_lineage(sets.join(open_nodes.select("node"), "node").withColumn("n", F.length("shingles") / 8))
     slots = open_sets.mapInArrow(_count_shingles, "slot long, counts binary").groupBy("slot").applyInPandas(_add_up, "slot long, counts binary")
     counts = np.zeros((COUNTERS // SLOT, SLOT), np.int32)
     for row in slots.collect():
         counts[row["slot"]] = np.frombuffer(row["counts"], np.int32)
     rare = open_sets.select("node", "shingles").mapInArrow(_rarest(counts.ravel(), percent), "node long, rare long").join(open_nodes, "node")
-    rare = cut_lineage(_of_several_groups(cut_lineage(rare), "rare"))
+    return open_sets, cut_lineage(_of_several_groups(cut_lineage(rare), "rare").select("node", "rare", "g"))
+
+
+def _few_and_many(rare: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of rare shingles that at most ``FEW`` nodes have, and the others."""
+    counted = cut_lineage(rare.join(rare.groupBy("rare").agg(F.count(F.lit(1)).alias("shared_by")), "rare"))
+    return counted.where(F.col("shared_by") <= FEW), counted.where(F.col("shared_by") > FEW)
+
+
+def _pairs(rare: DataFrame) -> DataFrame:
+    """The ``leader, member`` of different groups that share a rare shingle."""
+    one, other = (rare.select("rare", F.col("node").alias(node), F.col("g").alias(g)) for node, g in (("leader", "ga"), ("member", "gb")))
+    return one.join(other, "rare").where("leader < member and ga <> gb").select("leader", "member").distinct()
+
+
+def _families(open_sets: DataFrame, rare: DataFrame, groups: DataFrame) -> DataFrame:
+    """``node, g, family, n, shingles`` of the nodes that may still link groups
+    by the shingles of ``rare``."""
+    rare = cut_lineage(_of_several_groups(cut_lineage(_labelled(rare.select("node", "rare"), groups, "node", "g")), "rare"))
     first = rare.groupBy("rare").agg(F.min("node").alias("first"))
     families = components(rare.join(first, "rare").select(F.col("node").alias("a"), F.col("first").alias("b")))
-    return open_sets.join(families.withColumnRenamed("component", "family"), "node")
+    return _labelled(open_sets.join(families.withColumnRenamed("component", "family"), "node"), groups, "node", "g")
 
 
 def _of_several_groups(nodes: DataFrame, key: str) -> DataFrame:
