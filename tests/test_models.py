@@ -48,6 +48,20 @@ def test_out_of_fold_rows_are_scored_once(spark, sets):
     assert oof.select("GAME_ID", "FOLD").exceptAll(folds).isEmpty()
 
 
+def test_folds_are_dealt_without_sorting_the_inputs(spark, sets):
+    train, _, _ = sets
+    folds = modeling.folded(train, "TARGET", 3, modeling.SEED)
+    assert folds.select("GAME_ID", "FOLD").exceptAll(splits.stratified_folds(train, "TARGET", 3, modeling.SEED).select("GAME_ID", "FOLD")).isEmpty()
+    assert "Window" not in folds._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_fold_models_leave_no_stored_vectors_behind(spark, sets):
+    train, _, _ = sets
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    oof, _ = modeling.cross_validate(train, 2, {"maxIter": 2.0})
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= before and oof.count() > 0
+
+
 def test_pending_games_are_scored_but_not_learned_from(spark, sets):
     _, test, _ = sets
     pending = test.where("PTS_home = 0")
