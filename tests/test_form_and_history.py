@@ -45,6 +45,14 @@ def test_missed_games_do_not_fill_the_window(spark):
     assert [got[g, "PTS"] for g in range(1, 6)] == [None, None, None, None, None]
 
 
+def test_form_is_read_in_one_pass_over_the_games_of_a_player(spark):
+    lines = players(spark, [(1, 1, 7, 1, 10, 4), (2, 2, 7, 1, None, 9), (3, 3, 7, 2, 20, 6), (4, 4, 7, 2, 30, 6), (4, 4, None, 2, 30, 6)])
+    form_table = form.player_form(lines, [2])
+    assert "LeftOuter" not in form_table._jdf.queryExecution().optimizedPlan().toString()
+    got = {(r.GAME_ID, r.PLAYER_ID): r.VALUE for r in form_table.where("MEASURE = 'PTS'").collect()}
+    assert got == {(1, 7): None, (2, 7): None, (3, 7): None, (4, 7): 5.0, (4, None): None}
+
+
 def test_lineup_comes_from_the_latest_game_with_lines(spark):
     played = games(spark, [(1, 1, 1, 2), (2, 2, 1, 2), (3, 3, 2, 1), (4, 3, 1, 3)])
     lines = players(spark, [(1, 1, 7, 1, 10, 4), (1, 1, 8, 1, 20, None), (1, 1, 9, 2, 30, 5), (3, 3, 7, 1, 99, 99)])

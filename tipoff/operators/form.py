@@ -55,18 +55,25 @@ def player_games(lines: DataFrame, games: DataFrame) -> DataFrame:
     return once.join(games.select("GAME_ID", "GAME_DATE_EST"), "GAME_ID")
 
 
-def recent_form(players: DataFrame, build, depth: int) -> DataFrame:
-    """Per played game of each player, the columns ``build(window)`` over the
-    ``depth`` latest games played up to it; missed games don't fill the window."""
-    played = players.where(F.col("MINUTES").isNotNull())
-    numbered = number_rows(played, ["PLAYER_ID"], spec.ORDER, "GAME_DATE_EST", pos="_AT", ids="GAME_ID")
-    seen = look_back(numbered, ["PLAYER_ID"], depth, build, pos="_AT")
-    return seen.drop("_AT", BLK, "TEAM_ID", "MINUTES", "POINTS")
-
+def with_form(rows: DataFrame, build, depth: int) -> DataFrame:
+    """``rows`` with the columns that ``build(frame)`` makes of the games their
+    player played before them; ``frame(n)`` holds the latest ``n`` of these.
 
-def full_mean(column: str, n: int, window) -> Column:
-    """Mean over the latest ``n`` rows; null unless all of them have a value."""
-    frame = window.rowsBetween(1 - n, 0)
+    Rows with ``MINUTES`` are games played. The others only look back, and
+    don't fill the window. Rows without a player or date have no form.
+    """
+    played = F.col("MINUTES").isNotNull()
+    rows = rows.withColumn("POINTS", F.when(played, F.col("POINTS"))).withColumn("_MONTH", F.trunc("GAME_DATE_EST", "month"))
+    known = F.col("PLAYER_ID").isNotNull() & F.col("_MONTH").isNotNull()
+    # A row's position is the number of games played before it, so a range of
+    # positions holds as many games played, and rows that only look back between them.
+    numbered = number_rows(rows.where(known), ["PLAYER_ID"], [*spec.ORDER, played], "_MONTH", pos="_AT", counted=played)
+    seen = look_back(numbered, ["PLAYER_ID"], depth, lambda w: build(lambda n: w.rangeBetween(-n, -1)), pos="_AT")
+    return seen.drop("_AT", BLK).unionByName(rows.where(~known), allowMissingColumns=True).drop("_MONTH")
+
+
+def full_mean(column: str, n: int, frame) -> Column:
+    """Mean over ``frame``; null unless ``n`` rows of it have a value."""
     return F.when(F.count(column).over(frame) == n, F.avg(column).over(frame))
 
 
@@ -76,10 +83,10 @@ def player_form(players: DataFrame, windows: Sequence[int] = spec.ALL_WINDOWS) -
     ``N`` of them that all have the measure."""
     names = [(measure, n) for measure in FORM_MEASURES for n in windows]
 
-    def build(w):
-        return [full_mean(FORM_MEASURES[measure], n, w).alias(f"{measure}_{n}") for measure, n in names]
+    def build(frame):
+        return [full_mean(FORM_MEASURES[measure], n, frame(n)).alias(f"{measure}_{n}") for measure, n in names]
 
-    known = latest_before(players, recent_form(players, build, max(windows)), ["PLAYER_ID"], spec.ORDER)
+    known = with_form(players, build, max(windows))
     values = F.array(*[F.struct(F.lit(m).alias("MEASURE"), F.lit(n).alias("N"), F.col(f"{m}_{n}").alias("VALUE")) for m, n in names])
     return known.select("GAME_ID", "PLAYER_ID", "TEAM_ID", F.inline(values))
 
@@ -98,11 +105,12 @@ def lineup_strength(games: DataFrame, players: DataFrame, n: int = 10) -> DataFr
     lineup = played.select(F.col("TEAM_ID").alias("TEAM1"), F.col("GAME_ID").alias("LINEUP_GAME"), "PLAYER_ID")
     members = latest_before(sides, team_games, ["TEAM1"], spec.ORDER).join(lineup, ["TEAM1", "LINEUP_GAME"], "left")
 
-    def build(w):
-        frame = w.rowsBetween(1 - n, 0)
-        return [F.avg("MINUTES").over(frame).alias("FORM_MIN"), F.avg("POINTS").over(frame).alias("FORM_PTS")]
+    def build(frame):
+        return [F.avg("MINUTES").over(frame(n)).alias("FORM_MIN"), F.avg("POINTS").over(frame(n)).alias("FORM_PTS")]
 
-    known = latest_before(members, recent_form(players, build, n), ["PLAYER_ID"], spec.ORDER)
+    asked = members.select("GAME_ID", "TEAM1_home", "TEAM1", "GAME_DATE_EST", "PLAYER_ID")
+    past = played.select("PLAYER_ID", *spec.ORDER, "MINUTES", "POINTS")
+    known = with_form(asked.unionByName(past, allowMissingColumns=True), build, n).where("TEAM1_home is not null")
     return known.groupBy("GAME_ID", "TEAM1_home", "TEAM1").agg(
         F.count("PLAYER_ID").cast("int").alias("PLAYERS"), F.sum("FORM_MIN").alias("LINEUP_MIN"), F.sum("FORM_PTS").alias("LINEUP_PTS")
     )
