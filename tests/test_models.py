@@ -8,15 +8,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from tipoff import spec
 from tipoff.functions import boosting
 from tipoff.operators import accuracy, boosters, splits
-from tipoff.plans import backtest, modeling
+from tipoff.plans import backtest, features, modeling
 
 
 @pytest.fixture(scope="module")
 def sets(spark, data_root):
-    features = modeling.feature_table(spark, os.path.join(data_root, "sf0.001"))
-    return modeling.encoded_sets(features)
+    return modeling.encoded_sets(modeling.feature_table(spark, os.path.join(data_root, "sf0.001")))
 
 
 def test_probabilities_and_attributions(spark, sets):
@@ -37,6 +37,18 @@ def test_probabilities_and_attributions(spark, sets):
         assert r.MARGIN == pytest.approx(r.RAW, abs=1e-6)
 
 
+def test_a_stored_feature_table_computes_comparisons_when_read(spark):
+    day, stat = F.date_add(F.lit("2020-01-01").cast("date"), F.col("id").cast("int")), (F.col("id") * 7 % 50).cast("double")
+    games = spark.range(40).select(
+        day.alias("GAME_DATE_EST"), (F.col("id") + 2 * 10**15).alias("GAME_ID"), (F.col("id") % 3).alias("HOME_TEAM_ID"),
+        ((F.col("id") + 1) % 3).alias("VISITOR_TEAM_ID"), F.lit(2019).alias("SEASON"), *[stat.alias(c) for c in spec.GAME_STATS],
+        (F.col("id") % 2).cast("int").alias("HOME_TEAM_WINS"),
+    )
+    stored = features.build_features(games, stored=True)
+    assert "Window" not in stored._jdf.queryExecution().optimizedPlan().toString()
+    assert stored.orderBy("GAME_ID").collect() == features.build_features(games).orderBy("GAME_ID").collect()
+
+
 def test_out_of_fold_rows_are_scored_once(spark, sets):
     train, _, _ = sets
     oof, models = modeling.cross_validate(train, k=3, params={"maxIter": 5.0})

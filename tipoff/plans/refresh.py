@@ -19,7 +19,7 @@ from tipoff.operators import clean, ingest
 from tipoff.operators.util import union_all
 from tipoff.plans.features import build_features
 from tipoff.plans.games import cleaned_games
-from tipoff.session import cut_lineage, source_path
+from tipoff.session import source_path
 from tipoff.sources import feed as feed_src
 from tipoff.sources import html
 from tipoff.sources.feature_store import read_feature_table, write_feature_table
@@ -96,8 +96,8 @@ def unique_key(features: DataFrame) -> list[str]:
 
 def backfill_feature_table(features: DataFrame, root: str, name: str, version: int) -> DataFrame:
     """Write all of ``features`` as version ``version`` of table ``name`` after
-    finding its key; returns the key values of every row written, and the key."""
-    features = cut_lineage(features)
+    finding its key; returns the key values of every row written, and the key.
+    ``features`` are read several times."""
     key = unique_key(features)
     if features.select(*key).distinct().count() < features.count():
         raise ValueError(f"feature table {name} v{version} repeats games; not written")
@@ -108,4 +108,4 @@ def backfill_feature_table(features: DataFrame, root: str, name: str, version: i
 
 def feature_table_backfill_job(spark: SparkSession, data_dir: str, name: str = "rolling_stats", version: int = 2) -> DataFrame:
     """Backfill the feature table ``name`` from the whole game history."""
-    return backfill_feature_table(build_features(cleaned_games(spark, data_dir)), source_path(spark, data_dir, "feature_store"), name, version)
+    return backfill_feature_table(build_features(cleaned_games(spark, data_dir), stored=True), source_path(spark, data_dir, "feature_store"), name, version)
