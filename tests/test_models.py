@@ -49,6 +49,15 @@ def test_a_stored_feature_table_computes_comparisons_when_read(spark):
     assert stored.orderBy("GAME_ID").collect() == features.build_features(games).orderBy("GAME_ID").collect()
 
 
+def test_a_fit_keeps_its_input(sets, monkeypatch):
+    class Fit:
+        def fit(self, games):
+            return games.storageLevel.useMemory
+
+    monkeypatch.setattr(modeling, "_gbt", lambda params, seed: Fit())
+    assert modeling.fit_vectors(modeling.assembled(sets[0]), {})
+
+
 def test_out_of_fold_rows_are_scored_once(spark, sets):
     train, _, _ = sets
     oof, models = modeling.cross_validate(train, k=3, params={"maxIter": 5.0})
