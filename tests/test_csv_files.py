@@ -17,3 +17,10 @@ def test_files_are_bound_by_their_own_headers(spark, tmp_path):
     ]
     found = [(r.FILE.rsplit("/", 1)[1], r.ID, r.NAME, r.SCORE, r.DAMAGED_COLUMN) for r in damaged.orderBy("ID").collect()]
     assert found == [("a.csv", "2", "two\nlines", "x", "SCORE"), ("b.csv", "6x", "bad", None, "ID")]
+
+
+def test_a_file_is_taken_apart_once(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("ID\n1\n2x\n")
+    for frame in read_csv_files(spark, str(tmp_path), T.StructType().add("ID", "long")):
+        plan = frame._jdf.queryExecution().optimizedPlan().toString()
+        assert " csv" not in plan and "parquet" in plan
