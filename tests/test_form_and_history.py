@@ -13,6 +13,7 @@ from tipoff.plans import publishing
 from tipoff.plans.refresh import backfill_feature_table
 from tipoff.sources.feature_store import read_feature_table
 from tipoff.sources.tables import BOXSCORE_FEED
+from tipoff.streaming import results
 
 D0 = dt.date(2020, 1, 1)
 
@@ -87,6 +88,17 @@ def test_history_carries_results_and_their_days(spark):
     assert sorted(again.collect()) == sorted(latest.collect())
 
 
+def test_feed_files_that_arrive_together_are_one_batch(spark, tmp_path):
+    feed = feed_rows(spark, [(3, 5, 90, 80), (4, 6, 70, 75), (5, 7, 91, 80)])
+    feed.repartition(3, "GAME_ID", "TEAM_ID").write.parquet(str(tmp_path / "feed"))
+    assert len(list((tmp_path / "feed").glob("*.parquet"))) > 1
+    root = str(tmp_path / "results")
+    assert results.run_results_stream(spark, str(tmp_path / "feed"), root).count() == 3
+    assert results.committed_batches(spark, root) == [0]
+    feed_rows(spark, [(6, 8, 99, 80)]).write.mode("append").parquet(str(tmp_path / "feed"))
+    assert results.run_results_stream(spark, str(tmp_path / "feed"), root).count() == 4
+
+
 def column_types():
     kinds = {"GAME_DATE_EST": "date", "GAME_STATUS_TEXT": "string", "GAME_ID": "long", "HOME_TEAM_ID": "long", "VISITOR_TEAM_ID": "long"}
     return [kinds.get(c, "double" if "PCT" in c else "int") for c in HISTORY_COLUMNS]

@@ -89,8 +89,11 @@ def feed_source(data_dir: str) -> str:
     return table_path(data_dir, "boxscore_feed").replace("boxscore_feed.parquet", "boxscore_feed*.parquet")
 
 
-def feed_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    return spark.readStream.schema(BOXSCORE_FEED).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+def feed_stream(spark: SparkSession, source: str, batch_bytes: int = 1 << 30) -> DataFrame:
+    """The feed rows, those that have arrived together in one batch of at most
+    about ``batch_bytes``: a fetch may be written as many files, and every batch
+    goes through all results or the whole history again."""
+    return spark.readStream.schema(BOXSCORE_FEED).option("maxBytesPerTrigger", batch_bytes).parquet(source)
 
 
 def run_results_stream(spark: SparkSession, source: str, root: str) -> DataFrame:
