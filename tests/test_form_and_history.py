@@ -9,7 +9,7 @@ from tipoff.operators import form
 from tipoff.operators.asof import latest_before
 from tipoff.operators.history import next_snapshot
 from tipoff.operators.ingest import HISTORY_COLUMNS
-from tipoff.plans import publishing
+from tipoff.plans import ingest, publishing
 from tipoff.plans.refresh import backfill_feature_table
 from tipoff.sources.feature_store import read_feature_table
 from tipoff.sources.tables import BOXSCORE_FEED
@@ -88,6 +88,21 @@ def test_history_carries_results_and_their_days(spark):
     assert sorted(again.collect()) == sorted(latest.collect())
 
 
+def test_a_day_merges_only_the_games_fetched_on_it(spark, tmp_path, monkeypatch):
+    feed = feed_rows(spark, [(3, 5, 90, 80), (3, 7, 60, 50), (5, 5, 91, 80), (5, 6, 70, 75)])
+    history = spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in zip(HISTORY_COLUMNS, column_types())) + ", LOADED_AT timestamp")
+    merged = []
+
+    def counted(previous, known, day):
+        merged.append(previous.count())
+        return next_snapshot(previous, known, day)
+
+    monkeypatch.setattr(ingest, "next_snapshot", counted)
+    latest = ingest.carry_history(history, feed, str(tmp_path / "history")).collect()
+    assert merged == [0, 0, 1]
+    assert {r.GAME_ID: (r.PTS_home, r.ADDED_ON.day, r.CHANGED_ON and r.CHANGED_ON.day) for r in latest} == {5: (91, 3, 5), 6: (70, 5, None), 7: (60, 3, None)}
+
+
 def test_feed_files_that_arrive_together_are_one_batch(spark, tmp_path):
     feed = feed_rows(spark, [(3, 5, 90, 80), (4, 6, 70, 75), (5, 7, 91, 80)])
     feed.repartition(3, "GAME_ID", "TEAM_ID").write.parquet(str(tmp_path / "feed"))
